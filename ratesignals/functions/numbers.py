@@ -6,8 +6,8 @@ The canonical form is that of Python's ``format(Decimal(text), 'f')``: plain
 notation, sign of negative values kept, surplus leading zeros dropped and the
 written scale kept after the exponent has moved the point.
 
-Intermediate values are bound once with :func:`bind`, so each regular
-expression runs once per row and the expression stays small.
+Intermediate values are named columns of staged projections, so each
+regular expression runs once per row and the expression stays small.
 """
 
 from __future__ import annotations
@@ -47,61 +47,49 @@ def _strip_leading_zeros(c: Column) -> Column:
     return F.coalesce(F.nullif(F.regexp_replace(c, r"^0+", ""), F.lit("")), F.lit("0"))
 
 
-def bind(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body``.
-
-    Written as a one-element ``transform``, so the optimizer can copy the
-    whole expression (for instance into a pushed-down filter) without
-    multiplying the work inside it.
-    """
-    return F.get(F.transform(F.array(value), body), 0)
-
-
-def _plain_decimal(parts: Column) -> Column:
-    # parts: sign, integer digits, fraction digits, exponent text
-    exponent = F.when(parts[3] == "", F.lit(0)).otherwise(parts[3].try_cast("int"))
-    digits = F.concat(parts[1], parts[2])
-    scale = F.length(parts[2]) - exponent
-    sign = F.when(parts[0] == "-", F.lit("-")).otherwise(F.lit(""))
-
-    def place_point(n: Column) -> Column:
-        digits, scale = n["digits"], n["scale"]
-        whole_number = _strip_leading_zeros(
-            F.concat(digits, F.repeat(F.lit("0"), F.greatest(-scale, F.lit(0)))))
-        padded = F.lpad(digits, F.greatest(F.length(digits), scale + 1), "0")
-        split_at = F.length(padded) - scale
-        with_point = F.concat(_strip_leading_zeros(F.substring(padded, F.lit(1), split_at)),
-                              F.lit("."), F.substring(padded, split_at + 1, scale))
-        return F.concat(n["sign"], F.when(scale <= 0, whole_number).otherwise(with_point))
-
-    return bind(F.struct(sign.alias("sign"), digits.alias("digits"), scale.alias("scale")),
-                place_point)
-
-
-def canonical_decimal(cleaned: Column) -> Column:
-    """Canonical decimal text of already cleaned text; null when not a number.
+def with_canonical_decimal(df: DataFrame, source: str, canonical: str = "canonical",
+                           is_number: str | None = None, cleaned: bool = False) -> DataFrame:
+    """Add the canonical decimal text of ``source`` and, optionally, a number flag.
 
     Empty text stays empty.  ``NaN`` in any case gives ``NaN``; ``inf`` and
-    ``infinity`` give ``Infinity`` with the sign kept.
-    """
-    def convert(v: Column) -> Column:
-        parts = F.array(*[F.regexp_extract(v, NUMBER_PATTERN, i) for i in range(1, 5)])
-        infinity_sign = F.regexp_extract(v, INFINITY_PATTERN, 1)
-        return (
-            F.when(v == "", F.lit(""))
-            .when(v.rlike(NAN_PATTERN), F.lit("NaN"))
-            .when(v.rlike(INFINITY_PATTERN),
-                  F.when(infinity_sign == "-", F.lit("-Infinity")).otherwise(F.lit("Infinity")))
-            .when(is_decimal_text(v), bind(parts, _plain_decimal))
-        )
-    return bind(cleaned, convert)
-
+    ``infinity`` give ``Infinity`` with the sign kept; text that is not a
+    number gives null.
 
-def with_canonical_decimal(df: DataFrame, source: str, canonical: str = "canonical",
-                           is_number: str | None = None, cleaned: bool = False) -> DataFrame:
-    """Add the canonical decimal text of ``source`` and, optionally, a number flag."""
+    The work is staged over a few projections, each naming its
+    intermediate values, so every regular expression runs once per row and
+    the optimizer never has to copy a large expression into another.
+    """
+    tmp = "__dec_"
+    v, digits, scale, sign = (f"{tmp}v", f"{tmp}digits", f"{tmp}scale", f"{tmp}sign")
     value = F.col(source) if cleaned else clean_text(source)
-    out = df.withColumn(canonical, canonical_decimal(value))
+    out = df.withColumn(v, value)
+    groups = {name: F.regexp_extract(F.col(v), NUMBER_PATTERN, i)
+              for i, name in enumerate(["sign", "int", "frac", "exp"], start=1)}
+    exponent = F.when(groups["exp"] == "", F.lit(0)).otherwise(groups["exp"].try_cast("int"))
+    out = out.withColumns({
+        sign: groups["sign"],
+        digits: F.concat(groups["int"], groups["frac"]),
+        scale: F.length(groups["frac"]) - exponent,
+    })
+    d, sc = F.col(digits), F.col(scale)
+    whole_number = _strip_leading_zeros(
+        F.concat(d, F.repeat(F.lit("0"), F.greatest(-sc, F.lit(0)))))
+    padded = F.lpad(d, F.greatest(F.length(d), sc + 1), "0")
+    split_at = F.greatest(F.length(d), sc + 1) - sc
+    with_point = F.concat(_strip_leading_zeros(F.substring(padded, F.lit(1), split_at)),
+                          F.lit("."), F.substring(padded, split_at + 1, sc))
+    plain = F.concat(F.when(F.col(sign) == "-", F.lit("-")).otherwise(F.lit("")),
+                     F.when(sc <= 0, whole_number).otherwise(with_point))
+    infinity_sign = F.regexp_extract(F.col(v), INFINITY_PATTERN, 1)
+    vc = F.col(v)
+    result = (
+        F.when(vc == "", F.lit(""))
+        .when(vc.rlike(NAN_PATTERN), F.lit("NaN"))
+        .when(vc.rlike(INFINITY_PATTERN),
+              F.when(infinity_sign == "-", F.lit("-Infinity")).otherwise(F.lit("Infinity")))
+        .when(is_decimal_text(vc), plain)
+    )
+    out = out.withColumn(canonical, result).drop(v, digits, scale, sign)
     if is_number:
         out = out.withColumn(is_number, F.col(canonical).isNotNull())
     return out

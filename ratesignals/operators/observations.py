@@ -112,23 +112,15 @@ def deduplicate(accepted: DataFrame) -> DataFrame:
     """One row per set of rows equal in all 26 tidy columns.
 
     ``record_id`` is the first delivered copy and ``copies`` the group size.
-    Rows are hash-partitioned by series key first, so the conflict check that
-    groups by that key afterwards needs no second shuffle, and groups stay
-    small however much of the data one area holds.  The 23 non-key columns
-    are grouped as one JSON array: the encoding is exact and reversible, and
-    it keeps the generated aggregation code small.
+    The map-side partial aggregate folds exact repeats (the bulk of a
+    re-delivered history) before anything crosses the network, and hashing
+    on all 26 columns spreads even a hot area over every partition.
     """
-    rest = [c for c in TIDY_COLUMNS if c not in SERIES_KEY]
-    grouped = (accepted.select("record_id", *SERIES_KEY,
-                               F.to_json(F.array(*rest)).alias("_row"))
-               .repartition(*SERIES_KEY)
-               .groupBy(*SERIES_KEY, "_row")
-               .agg(F.min("record_id").alias("record_id"),
-                    F.count(F.lit(1)).alias("copies")))
-    decoded = grouped.withColumn("_cells", F.from_json("_row", "array<string>"))
-    cells = {c: F.col("_cells")[i] for i, c in enumerate(rest)}
-    return decoded.select("record_id", *[cells.get(c, F.col(c)).alias(c) for c in TIDY_COLUMNS],
-                          "copies")
+    return (accepted.select("record_id", *TIDY_COLUMNS)
+            .groupBy(*TIDY_COLUMNS)
+            .agg(F.min("record_id").alias("record_id"),
+                 F.count(F.lit(1)).alias("copies"))
+            .select("record_id", *TIDY_COLUMNS, "copies"))
 
 
 def conflicting_duplicates(deduped: DataFrame) -> DataFrame:
