@@ -108,6 +108,10 @@ def accepted_records(checked: DataFrame) -> DataFrame:
     return checked.where(~F.col("bad_value") & ~F.col("bad_period"))
 
 
+# Typed companions of a deduplicated row, computed once per group.
+TYPED_COLUMNS = ["_value", "_period_date", "_missing"]
+
+
 def deduplicate(accepted: DataFrame) -> DataFrame:
     """One row per set of rows equal in all 26 tidy columns.
 
@@ -115,12 +119,41 @@ def deduplicate(accepted: DataFrame) -> DataFrame:
     The map-side partial aggregate folds exact repeats (the bulk of a
     re-delivered history) before anything crosses the network, and hashing
     on all 26 columns spreads even a hot area over every partition.
+
+    The parsed value, the period's date and the missing flag ride along as
+    aggregate outputs (``_value``, ``_period_date``, ``_missing``).  Later
+    filters on them therefore stay above the aggregation instead of being
+    pushed below it, where they would re-derive the canonical decimal text
+    from the raw field once per reference.
     """
-    return (accepted.select("record_id", *TIDY_COLUMNS)
-            .groupBy(*TIDY_COLUMNS)
+    staged = accepted.select(
+        "record_id", *TIDY_COLUMNS,
+        numeric_value().alias("_v"), to_calendar_date("period_start").alias("_d"),
+        is_missing().alias("_m"))
+    return (staged.groupBy(*TIDY_COLUMNS)
             .agg(F.min("record_id").alias("record_id"),
-                 F.count(F.lit(1)).alias("copies"))
-            .select("record_id", *TIDY_COLUMNS, "copies"))
+                 F.count(F.lit(1)).alias("copies"),
+                 F.any_value("_v").alias("_value"),
+                 F.any_value("_d").alias("_period_date"),
+                 F.any_value("_m").alias("_missing"))
+            .select("record_id", *TIDY_COLUMNS, "copies", *TYPED_COLUMNS))
+
+
+def published(deduped: DataFrame) -> DataFrame:
+    """The published layout: record id, the 26 tidy columns and copies."""
+    return deduped.select("record_id", *TIDY_COLUMNS, "copies")
+
+
+def with_typed(deduped: DataFrame) -> DataFrame:
+    """Deduplicated rows with ``_value``, ``_period_date`` and ``_missing``.
+
+    Rows read back from a published table lack them; they are derived then.
+    """
+    if all(c in deduped.columns for c in TYPED_COLUMNS):
+        return deduped
+    return deduped.select("*", numeric_value().alias("_value"),
+                          to_calendar_date("period_start").alias("_period_date"),
+                          is_missing().alias("_missing"))
 
 
 def conflicting_duplicates(deduped: DataFrame) -> DataFrame:
@@ -141,7 +174,7 @@ def missing_observations(deduped: DataFrame) -> DataFrame:
 
     They are copied to the audit and stay in the tidy table.
     """
-    return deduped.where(is_missing()).select(*AUDIT_COLUMNS)
+    return with_typed(deduped).where(F.col("_missing")).select(*AUDIT_COLUMNS)
 
 
 def numeric_value(obs_value: str = "obs_value"):
@@ -152,10 +185,10 @@ def numeric_value(obs_value: str = "obs_value"):
 
 def typed_observations(deduped: DataFrame) -> DataFrame:
     """Deduplicated rows with a calendar date and a numeric value."""
-    return deduped.select(
+    return with_typed(deduped).select(
         "record_id", "freq_code", "ref_area_code", "ref_area", "obs_status_code",
-        to_calendar_date("period_start").alias("period_date"),
-        numeric_value().alias("value"),
+        F.col("_period_date").alias("period_date"),
+        F.col("_value").alias("value"),
         F.trim(F.col("obs_value")).alias("obs_value_clean"),
     )
 
@@ -182,8 +215,8 @@ def valid_dated(typed: DataFrame) -> DataFrame:
 def available_codes(deduped: DataFrame) -> DataFrame:
     """Per upper-cased area code: all rows and valid rows, in one aggregation."""
     valid = is_valid("value", "obs_status_code")
-    return (deduped.select(F.upper("ref_area_code").alias("code"), "obs_status_code",
-                           numeric_value().alias("value"))
+    return (with_typed(deduped).select(F.upper("ref_area_code").alias("code"), "obs_status_code",
+                                       F.col("_value").alias("value"))
             .groupBy("code")
             .agg(F.count(F.lit(1)).alias("observations"),
                  F.count_if(valid).cast("long").alias("valid_observations")))
@@ -197,9 +230,9 @@ def ingest_metrics(checked: DataFrame, deduped: DataFrame) -> DataFrame:
         F.count_if(F.col("bad_value") | F.col("bad_period")).cast("long").alias("rows_rejected"),
     ).select("rows_read", "rows_rejected", zero.alias("rows_written"),
              zero.alias("missing_observation_rows"), zero.alias("conflicting_keys"))
-    per_key = deduped.groupBy(*SERIES_KEY).agg(
+    per_key = with_typed(deduped).groupBy(*SERIES_KEY).agg(
         F.count(F.lit(1)).alias("versions"),
-        F.count_if(is_missing()).alias("missing"))
+        F.count_if(F.col("_missing")).alias("missing"))
     write_side = per_key.agg(
         F.sum("versions").cast("long").alias("rows_written"),
         F.sum("missing").cast("long").alias("missing_observation_rows"),

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratesignals.operators.observations import is_valid, numeric_value
 from ratesignals.functions import to_calendar_date
+from ratesignals.operators.observations import is_valid, with_typed
 
 LABEL_COLUMNS = ["ref_area", "frequency", "unit_measure", "unit_mult", "decimals", "title",
                  "source_ref", "compilation", "obs_status_code", "obs_status"]
@@ -22,10 +22,10 @@ LABEL_COLUMNS = ["ref_area", "frequency", "unit_measure", "unit_mult", "decimals
 
 def series_rows(deduped: DataFrame) -> DataFrame:
     """Valid dated rows with the area upper-cased and the label columns kept."""
-    typed = deduped.select(
+    typed = with_typed(deduped).select(
         "record_id", "freq_code", "ref_area_code", *LABEL_COLUMNS,
-        to_calendar_date("period_start").alias("period_date"),
-        numeric_value().alias("value"))
+        F.col("_period_date").alias("period_date"),
+        F.col("_value").alias("value"))
     return (typed.where(is_valid() & F.col("period_date").isNotNull())
             .withColumn("area", F.upper("ref_area_code")))
 

@@ -63,7 +63,8 @@ def ingest_records(spark: SparkSession, records: DataFrame, out_dir: str, *,
                 raise ConflictingKeysError(conflicts.count(), sample)
         base = out_dir.rstrip("/")
         paths = {name: f"{base}/{name}" for name in ("tidy", "audit", "quarantine", "metrics")}
-        sinks.write_parquet(deduped, paths["tidy"], sort_within=["ref_area_code", "period_start"])
+        sinks.write_parquet(obs.published(deduped), paths["tidy"],
+                            sort_within=["ref_area_code", "period_start"])
         sinks.write_csv(obs.missing_observations(deduped), paths["audit"])
         sinks.write_parquet(obs.rejected_records(checked), paths["quarantine"])
         sinks.write_parquet(obs.ingest_metrics(checked, deduped), paths["metrics"])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratesignals.operators import observations as obs
 from ratesignals.plans.ingest import ingest_records
 from ratesignals.schema import AUDIT_COLUMNS, PUBLISHED_DDL, RAW_FIELDS
-from ratesignals.session import fresh_dir
+from ratesignals.session import fresh_dir, materialize
 from ratesignals.sources import sinks
 from ratesignals.sources.tables import read_table
 
@@ -25,6 +25,12 @@ def deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     return obs.deduplicate(obs.accepted_records(checked))
 
 
+def deduplicated_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The deduplicated observations written once, for jobs that read them
+    in several branches (self-joins, coverage beside series)."""
+    return materialize(deduplicated(spark, folder), "deduplicated")
+
+
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw text field of every record, cleaned as the tidy table stores it."""
     return obs.cleaned_fields(rate_records(spark, folder))
@@ -52,7 +58,7 @@ def tidy_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_observations(spark: SparkSession, folder: str) -> DataFrame:
     """One row per set of identical tidy rows, with its first record id and copies."""
-    return deduplicated(spark, folder)
+    return obs.published(deduplicated(spark, folder))
 
 
 def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +107,7 @@ def ingest_policy_rates(spark: SparkSession, folder: str) -> DataFrame:
 def sink_tidy_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated tidy rows written to a new Parquet folder and read back."""
     path = fresh_dir(spark, "tidy")
-    sinks.write_parquet(deduplicated(spark, folder), path)
+    sinks.write_parquet(obs.published(deduplicated(spark, folder)), path)
     return sinks.read_parquet(spark, path, PUBLISHED_DDL)
 
 

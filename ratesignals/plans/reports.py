@@ -18,7 +18,7 @@ from ratesignals.operators import codes as cd
 from ratesignals.operators import observations as obs
 from ratesignals.operators import series as sr
 from ratesignals.operators import structure as st
-from ratesignals.plans.observations import deduplicated, rate_records
+from ratesignals.plans.observations import deduplicated, deduplicated_table, rate_records
 from ratesignals.session import fresh_dir
 from ratesignals.sources import sinks
 from ratesignals.sources.tables import read_table
@@ -108,7 +108,7 @@ def unresolved_dataflows(spark: SparkSession, folder: str) -> DataFrame:
 
 def series_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Valid, dated observations with their label columns."""
-    return sr.series_rows(deduplicated(spark, folder))
+    return sr.series_rows(deduplicated_table(spark, folder))
 
 
 def choose_frequency(spark: SparkSession, folder: str, preferred: str = "D") -> DataFrame:
@@ -121,7 +121,7 @@ class _RequestSeries:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.requests = _requests(spark, folder)
-        deduped = deduplicated(spark, folder)
+        deduped = deduplicated_table(spark, folder)
         self.rows = sr.series_rows(deduped)
         coverage = _coverage(spark, folder, deduped)
         wanted = sr.usable_request_codes(self.requests, coverage)

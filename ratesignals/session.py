@@ -103,3 +103,18 @@ def ship_package(spark: SparkSession | None = None) -> None:
                     archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Used where several branches of one job read the same expensive
+    intermediate (for example the deduplicated observations): each branch
+    then scans the written table instead of repeating the scan and shuffle
+    that produced it, and the lineage is cut, so a lost executor recomputes
+    nothing upstream of the write.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
