@@ -93,7 +93,15 @@ def ship_package(spark: SparkSession | None = None) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="ratesignals-pyfiles-"), "ratesignals.zip")
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        # The zip is served to executors by Spark itself, so a folder on the
+        # driver is enough when the shared folder is not a local path.
+        folder = tempfile.mkdtemp(prefix="ratesignals-pyfiles-")
+    else:
+        folder = fresh_dir(spark, "pyfiles").replace("file://", "").replace("file:", "")
+        os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, "ratesignals.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
         for folder, dirs, files in os.walk(package_dir):
             dirs[:] = [d for d in dirs if d != "__pycache__"]
