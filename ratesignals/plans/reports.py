@@ -186,7 +186,7 @@ class ReportResult:
 
 
 def report_job(spark: SparkSession, folder: str, out_dir: str,
-               text_branch: Callable[[str], object] | None = None) -> ReportResult:
+               text_branch: Callable[[str, DataFrame], object] | None = None) -> ReportResult:
     """Validate every request, then write snapshots and histories of runnable ones.
 
     Requests with an empty list, unknown codes or codes without valid data
@@ -194,52 +194,44 @@ def report_job(spark: SparkSession, folder: str, out_dir: str,
     validation output with every unknown code and its suggestions.  The
     snapshot is written as CSV with a header and as JSON records, the
     history from each request's start date as JSON records.  ``text_branch``,
-    when given, runs last with its own output folder; its failure is
-    recorded in the result and never fails the report.
+    when given, runs last with its own output folder and the report's valid
+    dated observations; its failure is recorded in the result and never
+    fails the report.
     """
     r = _RequestSeries(spark, folder)
     status = cd.request_code_status(r.requests, r.coverage, suggest_codes(spark, folder))
     base = out_dir.rstrip("/")
     paths = {name: f"{base}/{name}" for name in
-             ("validation", "snapshot_csv", "snapshot_json", "history_json", "text")}
+             ("validation", "snapshot", "snapshot_csv", "snapshot_json", "history",
+              "history_json", "text")}
     sinks.write_json_records(status, paths["validation"])
     validation = spark.read.json(paths["validation"], schema=status.schema)
     runnable = validation.where(F.col("runnable")).select("request_id")
-    snapshot = sr.latest_snapshot(r.rows, r.chosen, r.requests).join(
-        runnable, "request_id", "left_semi")
+    # Each result is computed once into Parquet; the CSV and JSON copies scan it.
+    sinks.write_parquet(sr.latest_snapshot(r.rows, r.chosen, r.requests).join(
+        runnable, "request_id", "left_semi"), paths["snapshot"])
+    snapshot = spark.read.parquet(paths["snapshot"])
     sinks.write_csv(snapshot, paths["snapshot_csv"])
     sinks.write_json_records(snapshot, paths["snapshot_json"])
-    history = sr.series_since(r.rows, r.chosen, r.requests).join(
-        runnable, "request_id", "left_semi")
+    sinks.write_parquet(sr.series_since(r.rows, r.chosen, r.requests).join(
+        runnable, "request_id", "left_semi"), paths["history"])
+    history = spark.read.parquet(paths["history"])
     sinks.write_json_records(history, paths["history_json"])
     text_result, text_error = None, None
     if text_branch is not None:
         try:
-            text_result = text_branch(paths["text"])
+            text_result = text_branch(paths["text"], r.rows)
         except Exception as exc:
             # The optional branch is contained: its failure is reported, not raised.
             text_error = f"{type(exc).__name__}: {exc}"
-    snapshot_schema = snapshot.schema
-    history_schema = history.schema
-    return ReportResult(
-        snapshot=spark.read.schema(_json_schema(snapshot_schema)).json(paths["snapshot_json"])
-        .select(*[F.col(f.name).cast(f.dataType) for f in snapshot_schema.fields]),
-        history=spark.read.schema(_json_schema(history_schema)).json(paths["history_json"])
-        .select(*[F.col(f.name).cast(f.dataType) for f in history_schema.fields]),
-        validation=validation, text_signals=text_result, text_error=text_error, paths=paths)
-
-
-def _json_schema(schema):
-    """The schema as written by the JSON sink: dates as text."""
-    from pyspark.sql import types as T
-    return T.StructType([T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.DateType)
-                                       else f.dataType) for f in schema.fields])
+    return ReportResult(snapshot=snapshot, history=history, validation=validation,
+                        text_signals=text_result, text_error=text_error, paths=paths)
 
 
 def report_policy_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The whole report job; returns the snapshot rows of runnable requests."""
     from ratesignals.plans import speeches as sp
 
-    def text_branch(path: str):
-        return sp.text_signal_job(spark, folder, path)
+    def text_branch(path: str, rows: DataFrame):
+        return sp.text_signal_job(spark, folder, path, series=rows)
     return report_job(spark, folder, fresh_dir(spark, "report"), text_branch).snapshot

@@ -174,7 +174,7 @@ class TextSignalResult:
 
 
 def text_signal_job(spark: SparkSession, folder: str, out_dir: str, today: str = TODAY,
-                    years: int = YEARS) -> TextSignalResult:
+                    years: int = YEARS, series: DataFrame | None = None) -> TextSignalResult:
     """Yearly speech archives to monthly term counts lined up with area moves.
 
     Reads only the archive years the lookback touches, normalises each
@@ -182,7 +182,8 @@ def text_signal_job(spark: SparkSession, folder: str, out_dir: str, today: str =
     and lines them up with moves from the first document month.  The monthly
     counts, the term summary, the month range and the per-year status are
     written under ``out_dir``; with no surviving document every output is
-    empty but keeps its columns.
+    empty but keeps its columns.  ``series`` may pass valid dated
+    observations another job already prepared, so they are not derived again.
     """
     wanted = dc.lookback_years(today, years)
     raw = scan_yearly_archives(spark, folder, today, years)
@@ -200,7 +201,7 @@ def text_signal_job(spark: SparkSession, folder: str, out_dir: str, today: str =
         sinks.write_parquet(dc.corpus_month_range(recent), paths["month_range"])
         sinks.write_parquet(status, paths["year_status"])
         first = spark.read.parquet(paths["monthly_terms"]).select(F.min("month")).scalar()
-        rows = sr.series_rows(deduplicated_table(spark, folder))
+        rows = series if series is not None else sr.series_rows(deduplicated_table(spark, folder))
         lined = dc.line_up_with_moves(spark.read.parquet(paths["monthly_terms"]),
                                       sr.moves_from(rows, first), TERM_COLUMNS)
         sinks.write_parquet(lined, paths["lined_up"])
