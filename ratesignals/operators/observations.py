@@ -222,29 +222,33 @@ def available_codes(deduped: DataFrame) -> DataFrame:
                  F.count_if(valid).cast("long").alias("valid_observations")))
 
 
-def ingest_metrics(checked: DataFrame, deduped: DataFrame) -> DataFrame:
-    """One row of ingest counters, from two partial aggregates and no join."""
+def ingest_metrics(rejected: DataFrame, deduped: DataFrame) -> DataFrame:
+    """One row of ingest counters from the quarantine and the deduplicated rows.
+
+    Every record read is either rejected or accepted, and the accepted ones
+    are the deduplicated rows' copies, so the raw records are not scanned
+    again: the counters come from two small aggregates and no join.
+    """
     zero = F.lit(0).cast("long")
-    read_side = checked.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("bad_value") | F.col("bad_period")).cast("long").alias("rows_rejected"),
-    ).select("rows_read", "rows_rejected", zero.alias("rows_written"),
-             zero.alias("missing_observation_rows"), zero.alias("conflicting_keys"))
+    names = ["rows_read", "rows_rejected", "rows_written", "accepted",
+             "missing_observation_rows", "conflicting_keys"]
+    read_side = rejected.agg(F.count(F.lit(1)).alias("rows_rejected")).select(
+        *[F.col(n) if n == "rows_rejected" else zero.alias(n) for n in names])
     per_key = with_typed(deduped).groupBy(*SERIES_KEY).agg(
         F.count(F.lit(1)).alias("versions"),
+        F.sum("copies").alias("copies"),
         F.count_if(F.col("_missing")).alias("missing"))
     write_side = per_key.agg(
         F.sum("versions").cast("long").alias("rows_written"),
+        F.sum("copies").cast("long").alias("accepted"),
         F.sum("missing").cast("long").alias("missing_observation_rows"),
         F.count_if(F.col("versions") > 1).cast("long").alias("conflicting_keys"),
-    ).select(zero.alias("rows_read"), zero.alias("rows_rejected"), "rows_written",
-             "missing_observation_rows", "conflicting_keys")
+    ).select(*[F.col(n) if n in ("rows_written", "accepted", "missing_observation_rows",
+                                 "conflicting_keys") else zero.alias(n) for n in names])
     totals = read_side.unionByName(write_side).agg(
-        *[F.coalesce(F.sum(c), zero).cast("long").alias(c)
-          for c in ["rows_read", "rows_rejected", "rows_written",
-                    "missing_observation_rows", "conflicting_keys"]])
+        *[F.coalesce(F.sum(c), zero).cast("long").alias(c) for c in names])
     return totals.select(
-        "rows_read", "rows_rejected", "rows_written",
-        (F.col("rows_read") - F.col("rows_rejected") - F.col("rows_written"))
-        .alias("duplicates_dropped"),
+        (F.col("accepted") + F.col("rows_rejected")).alias("rows_read"),
+        "rows_rejected", "rows_written",
+        (F.col("accepted") - F.col("rows_written")).alias("duplicates_dropped"),
         "missing_observation_rows", "conflicting_keys")

@@ -67,7 +67,8 @@ def ingest_records(spark: SparkSession, records: DataFrame, out_dir: str, *,
                             sort_within=["ref_area_code", "period_start"])
         sinks.write_csv(obs.missing_observations(deduped), paths["audit"])
         sinks.write_parquet(obs.rejected_records(checked), paths["quarantine"])
-        sinks.write_parquet(obs.ingest_metrics(checked, deduped), paths["metrics"])
+        quarantine = spark.read.parquet(paths["quarantine"])
+        sinks.write_parquet(obs.ingest_metrics(quarantine, deduped), paths["metrics"])
     finally:
         deduped.unpersist()
 

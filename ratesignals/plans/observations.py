@@ -74,7 +74,8 @@ def missing_observations(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Counters of one ingest: read, rejected, written, duplicates, missing, conflicts."""
     checked = obs.checked_records(rate_records(spark, folder))
-    return obs.ingest_metrics(checked, obs.deduplicate(obs.accepted_records(checked)))
+    return obs.ingest_metrics(obs.rejected_records(checked),
+                              obs.deduplicate(obs.accepted_records(checked)))
 
 
 def scan_tidy_typed(spark: SparkSession, folder: str) -> DataFrame:

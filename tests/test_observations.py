@@ -22,7 +22,7 @@ def test_ingest_counts_duplicates_and_missing(spark):
                    "obs_status": "M: Missing value; data cannot exist"})
     checked = obs.checked_records(raw)
     deduped = obs.deduplicate(obs.accepted_records(checked))
-    m = obs.ingest_metrics(checked, deduped).first().asDict()
+    m = obs.ingest_metrics(obs.rejected_records(checked), deduped).first().asDict()
     assert m == {"rows_read": 4, "rows_rejected": 0, "rows_written": 3, "duplicates_dropped": 1,
                  "missing_observation_rows": 1, "conflicting_keys": 0}
     first = deduped.where(F.col("time_period") == "2024-01").first()
@@ -41,6 +41,9 @@ def test_conflicts_and_rejections(spark):
     assert rejected == {3: "period", 4: "value"}
     deduped = obs.deduplicate(obs.accepted_records(checked))
     conflicts = obs.conflicting_duplicates(deduped).collect()
+    m = obs.ingest_metrics(obs.rejected_records(checked), deduped).first()
+    assert (m["rows_read"], m["rows_rejected"], m["rows_written"], m["duplicates_dropped"]) == (
+        5, 2, 3, 0)
     assert [(r["time_period"], r["versions"]) for r in conflicts] == [("2024-01", 2)]
     typed = obs.typed_observations(deduped)
     valid = {r["record_id"] for r in obs.valid_observations(typed).collect()}
