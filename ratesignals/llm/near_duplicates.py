@@ -10,9 +10,10 @@ union); linked documents, directly or through others, form a group.
    many samples differ, most precisely where similarity is high.
 2. Documents with equal words collapse into their smallest id.
 3. Documents that share a band key are candidates.  Within a key, members are
-   compared with a few anchors first, and with more anchors only while the key
-   still holds members of different groups.  A large group of near copies thus
-   costs as many comparisons as it has members, and no candidate is skipped.
+   compared with one anchor first.  A large group of near copies thus costs as
+   many comparisons as it has members.  Keys that still hold members of different
+   groups are split by a second shared key, and then compared with more and more
+   anchors until nothing is left to compare.
 4. Sketches sort out unlike pairs; the full shingle sets confirm the others.
 """
 
@@ -133,34 +134,43 @@ def _groups(documents: DataFrame, nodes: DataFrame, percent: int) -> DataFrame |
         return None
     texts = documents.join(small_side(wanted.withColumnRenamed("node", "doc_id")), "doc_id", "left_semi")
     sets = materialize(texts.select("doc_id", "text").mapInArrow(_sets, "node long, shingles array<long>"), "shingle-sets")
-    nodes = materialize(nodes.drop("bands").join(small_side(wanted), "node", "left_semi"), "candidate-sketches")
+    nodes = materialize(nodes.join(small_side(wanted), "node", "left_semi"), "candidate-sketches")
 
-    # A member's place within its key; ids are compared, never gathered.
-    place = F.row_number().over(Window.partitionBy("key").orderBy("node")) - 1
-    members = materialize(members.select("key", "node", "members", place.alias("place")), "candidate-places")
-    links, groups, first, last = None, None, 0, 0
+    links, groups, first, last, refined = None, None, 0, 0, False
+    members = _placed(members.select("key", "node"))
     while True:
-        open_keys = members.where(F.col("members") > max(first + 1, first and SMALL_KEY))
-        if groups is None:
-            open_keys = open_keys.withColumn("component", F.col("node"))
-        else:
-            open_keys = open_keys.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            mixed = open_keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-            open_keys = open_keys.join(mixed.select("key"), "key", "left_semi")
-        open_keys = open_keys.checkpoint()
-        if open_keys.isEmpty():
+        mixed = members.where(F.col("members") > max(first + 1, first and SMALL_KEY)).withColumn("component", F.col("node"))
+        if groups is not None:
+            mixed = mixed.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            several = mixed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+            mixed = mixed.join(several.select("key"), "key", "left_semi")
+        mixed = mixed.checkpoint()
+        if first and not refined:
+            # Keys that a common passage fills with unlike documents: alike ones
+            # also share a second key, which few of the others do.
+            others = mixed.select("key", "node").join(nodes.select("node", F.explode("bands").alias("other")), "node").where("key != other")
+            members = _placed(others.select(F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key"), "node").distinct())
+            first, last, refined = 0, 0, True
+            continue
+        if mixed.isEmpty():
             return groups
-        anchors = open_keys.where(F.col("place").between(first, last) | (F.lit(first == 0) & (F.col("members") <= SMALL_KEY)))
+        anchors = mixed.where(F.col("place").between(first, last) | (F.lit(first == 0) & (F.col("members") <= SMALL_KEY)))
         anchors = anchors.select("key", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("place").alias("pa"))
-        pairs = open_keys.join(anchors, "key").where("place > pa and component != ca").select("a", F.col("node").alias("b")).distinct()
-        found = _confirm(pairs, nodes, sets, percent)
-        found = found.checkpoint()
+        pairs = mixed.join(anchors, "key").where("place > pa and component != ca").select("a", F.col("node").alias("b")).distinct()
+        found = _confirm(pairs, nodes, sets, percent).checkpoint()
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             groups = components(links)
         first, last = last + 1, 4 * last + 4
 
 
+def _placed(members: DataFrame) -> DataFrame:
+    """``key, node`` rows with each node's place in its key; single members go."""
+    key = Window.partitionBy("key")
+    counted = members.select("key", "node", (F.row_number().over(key.orderBy("node")) - 1).alias("place"), F.count("*").over(key).alias("members"))
+    return materialize(counted.where("members > 1"), "candidate-places")
+
+
 def near_duplicate_groups(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Group of every document: ``doc_id, n_shingles, component_id, kept``.
 
