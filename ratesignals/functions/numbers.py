@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from ratesignals.functions.text import clean_text
 
 NUMBER_PATTERN = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
-NAN_PATTERN = r"^[+-]?[nN][aA][nN]$"
+NAN_PATTERN = r"^[nN][aA][nN]$"
 INFINITY_PATTERN = r"^([+-]?)(?:[iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY])$"
-# Exponents beyond this move the point further than any real rate needs and
-# would build enormous strings; such values are reported as not numbers.
-MAX_EXPONENT = 1000
+# A value is written out in full, so its exponent is also the length of its
+# text.  One cell of this many characters still fits a task's memory with ease;
+# a number that needs more has no plain form and counts as not a number.
+LONGEST_EXPONENT = 10_000_000
 
 
 STRICT_NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
@@ -38,7 +39,7 @@ def is_decimal_text(value: Column) -> Column:
     """
     exponent = F.regexp_extract(value, EXPONENT_PATTERN, 1)
     bounded = (exponent == "") | F.coalesce(
-        F.abs(exponent.try_cast("int")) <= MAX_EXPONENT, F.lit(False))
+        exponent.try_cast("long").between(-LONGEST_EXPONENT, LONGEST_EXPONENT), F.lit(False))
     return ((value == "") | value.rlike(NAN_PATTERN) | value.rlike(INFINITY_PATTERN)
             | (value.rlike(STRICT_NUMBER_PATTERN) & bounded))
 
@@ -65,7 +66,8 @@ def with_canonical_decimal(df: DataFrame, source: str, canonical: str = "canonic
     out = df.withColumn(v, value)
     groups = {name: F.regexp_extract(F.col(v), NUMBER_PATTERN, i)
               for i, name in enumerate(["sign", "int", "frac", "exp"], start=1)}
-    exponent = F.when(groups["exp"] == "", F.lit(0)).otherwise(groups["exp"].try_cast("int"))
+    exponent = F.when(groups["exp"] == "", F.lit(0)).otherwise(groups["exp"].try_cast("long"))
+    exponent = F.when(exponent.between(-LONGEST_EXPONENT, LONGEST_EXPONENT), exponent.cast("int"))
     out = out.withColumns({
         sign: groups["sign"],
         digits: F.concat(groups["int"], groups["frac"]),

@@ -25,11 +25,10 @@ class MissingColumnsError(ValueError):
 class ConflictingKeysError(ValueError):
     """Series keys occur with different contents; nothing was published."""
 
-    def __init__(self, total: int, sample: list[tuple]):
+    def __init__(self, total: int, path: str):
         self.total = total
-        self.sample = sample
-        keys = "; ".join("/".join(k) for k in sample)
-        super().__init__(f"{total} series keys have conflicting versions: {keys}")
+        self.path = path
+        super().__init__(f"{total} series keys have conflicting versions; {path} lists them")
 
 
 @dataclass
@@ -42,26 +41,26 @@ class IngestResult:
 
 
 def ingest_records(spark: SparkSession, records: DataFrame, out_dir: str, *,
-                   lenient: bool = False, reported_conflicts: int = 100) -> IngestResult:
+                   lenient: bool = False) -> IngestResult:
     """Run the ingest over ``records`` and write every output under ``out_dir``.
 
-    Conflicting keys fail the run before anything is written, listing up to
-    ``reported_conflicts`` keys and the total; a lenient run publishes anyway.
+    Conflicting keys fail the run before anything is published: all of them are
+    written to ``conflicts``, which the error names.  A lenient run publishes anyway.
     """
     missing = obs.missing_required_fields(records.columns)
     if missing:
         raise MissingColumnsError("missing required columns: " + ", ".join(missing))
 
+    base = out_dir.rstrip("/")
     checked = obs.checked_records(records)
     deduped = obs.deduplicate(obs.accepted_records(checked)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if not lenient:
             conflicts = obs.conflicting_duplicates(deduped)
-            sample = [tuple(r) for r in conflicts.select("freq_code", "ref_area_code", "time_period")
-                      .limit(reported_conflicts).collect()]
-            if sample:
-                raise ConflictingKeysError(conflicts.count(), sample)
-        base = out_dir.rstrip("/")
+            total = conflicts.count()
+            if total:
+                sinks.write_parquet(conflicts, f"{base}/conflicts")
+                raise ConflictingKeysError(total, f"{base}/conflicts")
         paths = {name: f"{base}/{name}" for name in ("tidy", "audit", "quarantine", "metrics")}
         sinks.write_parquet(obs.published(deduped), paths["tidy"],
                             sort_within=["ref_area_code", "period_start"])

@@ -100,7 +100,7 @@ def ingest_policy_rates(spark: SparkSession, folder: str) -> DataFrame:
     strict default would stop; the lenient run publishes and still reports
     the conflicts in its metrics.
     """
-    result = ingest_records(spark, rate_records(spark, folder), fresh_dir(spark, "ingest"),
+    result = ingest_records(spark, read_table(spark, folder, "rate_records"), fresh_dir(spark, "ingest"),
                             lenient=True)
     return result.tidy
 

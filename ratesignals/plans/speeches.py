@@ -18,7 +18,7 @@ from ratesignals.operators import archives as ar
 from ratesignals.operators import documents as dc
 from ratesignals.operators import series as sr
 from ratesignals.operators import stance as stn
-from ratesignals.plans.observations import deduplicated_table
+from ratesignals.plans.observations import deduplicated
 from ratesignals.session import fresh_dir
 from ratesignals.sources import sinks
 from ratesignals.sources.tables import read_table
@@ -74,7 +74,7 @@ def corpus_month_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def area_moves_from(spark: SparkSession, folder: str, recent: DataFrame) -> DataFrame:
     """Monthly moves of every area from the first month of ``recent`` on."""
-    rows = sr.series_rows(deduplicated_table(spark, folder))
+    rows = sr.series_rows(deduplicated(spark, folder))
     return sr.moves_from(rows, dc.first_month(recent))
 
 
@@ -201,7 +201,7 @@ def text_signal_job(spark: SparkSession, folder: str, out_dir: str, today: str =
         sinks.write_parquet(dc.corpus_month_range(recent), paths["month_range"])
         sinks.write_parquet(status, paths["year_status"])
         first = spark.read.parquet(paths["monthly_terms"]).select(F.min("month")).scalar()
-        rows = series if series is not None else sr.series_rows(deduplicated_table(spark, folder))
+        rows = series if series is not None else sr.series_rows(deduplicated(spark, folder))
         lined = dc.line_up_with_moves(spark.read.parquet(paths["monthly_terms"]),
                                       sr.moves_from(rows, first), TERM_COLUMNS)
         sinks.write_parquet(lined, paths["lined_up"])

@@ -126,27 +126,3 @@ AUDIT_COLUMNS = [
 TIDY_DDL = "record_id bigint, " + ", ".join(f"{c} string" for c in TIDY_COLUMNS)
 PUBLISHED_DDL = TIDY_DDL + ", copies bigint"
 AUDIT_DDL = ", ".join(f"{c} string" for c in AUDIT_COLUMNS)
-
-SNAPSHOT_COLUMNS = [
-    "request_id",
-    "requested_code",
-    "ref_area_code",
-    "ref_area",
-    "frequency",
-    "latest_date",
-    "latest_rate",
-    "days_since_latest",
-    "previous_date",
-    "previous_rate",
-    "change_from_previous",
-    "unit_measure",
-    "unit_mult",
-    "decimals",
-    "title",
-    "source_ref",
-    "compilation",
-    "obs_status_code",
-    "obs_status",
-]
-
-DOCUMENT_COLUMNS = ["speech_id", "date", "text", "title", "description", "author", "url"]

@@ -2,8 +2,8 @@
 
 Files are listed with Spark's ``binaryFile`` source and decoded on the
 executors, one file per call, so parallelism follows the number of files.
-CSV parsing is vectorised with Arrow and emitted in bounded record batches;
-a ZIP member is streamed rather than unpacked whole.  Cells are read
+Rows are emitted in bounded record batches; a ZIP member is streamed rather
+than unpacked whole.  Cells are read
 literally: empty cells are empty strings and ``NA`` or ``NaN`` stay text.
 """
 
@@ -11,19 +11,20 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
-import pyarrow.csv as pacsv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratesignals.schema import HEADER_TO_FIELD, RAW_FIELDS
 from ratesignals.session import ship_package
 
-BLOCK_BYTES = 1 << 20
+BATCH_RECORDS = 10_000
 
 
 def _header_names(first_line: bytes) -> list[str]:
@@ -32,16 +33,17 @@ def _header_names(first_line: bytes) -> list[str]:
 
 
 def _string_batches(stream, names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Record batches of a headerless CSV stream with every column as text."""
-    reader = pacsv.open_csv(
-        stream,
-        read_options=pacsv.ReadOptions(column_names=names, use_threads=False,
-                                       block_size=BLOCK_BYTES),
-        parse_options=pacsv.ParseOptions(newlines_in_values=True),
-        convert_options=pacsv.ConvertOptions(
-            column_types={n: pa.string() for n in names}, strings_can_be_null=False,
-            quoted_strings_can_be_null=False, null_values=[]))
-    yield from reader
+    """Record batches of a headerless UTF-8 CSV stream with every column as text.
+
+    Records may be of any length; empty lines are skipped, and a record with too
+    few cells is filled up with empty ones.
+    """
+    csv.field_size_limit(sys.maxsize)
+    text = io.TextIOWrapper(stream, encoding="utf-8", errors="replace", newline="")
+    records = (row for row in csv.reader(text) if row)
+    while rows := list(islice(records, BATCH_RECORDS)):
+        columns = zip(*([*row, *[""] * (len(names) - len(row))][:len(names)] for row in rows))
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], names=names)
 
 
 def _csv_members(archive: zipfile.ZipFile) -> list[str]:

@@ -1,31 +1,15 @@
-"""Builders of small raw records for tests.
-
-The default record is made up for the tests; it only has the shape of a real delivery.
-"""
+"""Builders of small raw records for tests, with invented areas and values."""
 
 from ratesignals.schema import RAW_FIELDS
 
 RAW_DDL = "record_id bigint, source_file string, " + ", ".join(f"{c} string" for c in RAW_FIELDS)
 
 DEFAULT = {
-    "structure": "dataflow",
-    "structure_id": "SDX:WS_POLRATE(1.0): Central bank policy rates",
-    "action": "I",
-    "freq": "M: Monthly",
-    "ref_area": "US: United States",
-    "time_period": "2024-01",
-    "obs_value": "5.50",
-    "unit_measure": "368: Per cent per year",
-    "unit_mult": "0: Units",
-    "time_format": "",
-    "compilation": "Target rate.",
-    "decimals": "4: Four",
-    "source_ref": "Federal Reserve",
-    "supp_info_breaks": "",
-    "title": "  Policy   rate  ",
-    "obs_status": "A: Normal value",
-    "obs_conf": "F: Free",
-    "obs_pre_break": None,
+    "structure": "dataflow", "structure_id": "ZZ:KEY_RATES(3.2): Key interest rates", "action": "I",
+    "freq": "M: Monthly", "ref_area": "NV: Northvale", "time_period": "2021-06", "obs_value": "+01.750",
+    "unit_measure": "PC: Per cent", "unit_mult": "0: Units", "time_format": None, "compilation": "Set by the\tboard ",
+    "decimals": "3: Three", "source_ref": "Bank of Northvale", "supp_info_breaks": "", "title": " Key   rate, Northvale",
+    "obs_status": "A: Normal value", "obs_conf": "F: Free", "obs_pre_break": None,
 }
 
 

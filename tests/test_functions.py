@@ -30,6 +30,7 @@ CASES = {
     "1.50E+1": "15.0", "1E+2": "100", "-0.0": "-0.0", "nan": "NaN", "inf": "Infinity",
     "-Infinity": "-Infinity", "": "", " 5.25E+00 ": "5.25",
     "5,25": None, "n.a.": None, "1_000": None, "4.5%": None, "NaN ": "NaN",
+    "1e1001": "1" + "0" * 1001, "1.5e-2147483647": None, "-nan": None, "1e99999999999999999999": None,
 }
 
 

@@ -10,7 +10,7 @@ from tests.rows import records
 DAILY = {"freq": "D: Daily"}
 
 
-def day(d, value, area="US: United States", status="A: Normal value", freq=DAILY):
+def day(d, value, area="NV: Northvale", status="A: Normal value", freq=DAILY):
     return dict(freq, time_period=d, obs_value=value, ref_area=area, obs_status=status)
 
 
@@ -18,31 +18,21 @@ def deduped(spark, *rows):
     return obs.deduplicate(obs.accepted_records(obs.checked_records(records(spark, *rows))))
 
 
-def test_snapshot_matches_worked_example(spark):
-    data = deduped(spark,
-                   day("2024-01-01", "5.00"), day("2024-01-02", "NaN", status="M: Missing"),
-                   day("2024-01-03", "5.25"),
-                   day("2024-01-01", "4.00", area="XM: Euro area"),
-                   day("2024-01-02", "4.50", area="XM: Euro area"))
-    rows = sr.series_rows(data)
+def test_snapshot_resolves_aliases_and_skips_missing_values(spark):
+    south = {"area": "SH: Southmere"}
+    data = deduped(spark, day("2022-03-07", "0.75", **south), day("2022-03-05", "1.5", **south), day("2022-03-06", "", **south),
+                   day("2022-03-08", "9", status="M: Missing value", **south), day("2022-02-01", "3", area="NV: Northvale"))
     requests = spark.createDataFrame(
-        [(1, dt.datetime(2024, 1, 10), "US, ea", None, dt.date(2024, 1, 10), None)],
-        "request_id bigint, requested_at timestamp, codes string, start_date string, "
-        "as_of date, preferred_freq string")
-    aliases = spark.createDataFrame([("EA", "XM", "alias", 1)],
-                                    "alias_code string, target_code string, kind string, rank int")
-    parsed = cd.resolve_aliases(cd.parse_code_lists(requests), aliases)
-    validated = cd.validate_codes(parsed, None)
-    coverage = cd.check_code_coverage(validated, obs.available_codes(data))
-    chosen = sr.choose_frequency_per_request(sr.usable_request_codes(requests, coverage),
-                                             sr.area_frequencies(rows))
-    snap = {r["requested_code"]: r for r in sr.latest_snapshot(rows, chosen, requests).collect()}
-    us, ea = snap["US"], snap["EA"]
-    assert (us["latest_date"], us["latest_rate"], us["previous_rate"]) == (
-        dt.date(2024, 1, 3), 5.25, 5.0)
-    assert abs(us["change_from_previous"] - 0.25) < 1e-12 and us["days_since_latest"] == 7
-    assert (ea["ref_area_code"], ea["latest_rate"], ea["previous_rate"],
-            ea["days_since_latest"]) == ("XM", 4.5, 4.0, 8)
+        [(7, dt.datetime(2022, 4, 1), "old-sh,NV", None, dt.date(2022, 3, 10), None)],
+        "request_id bigint, requested_at timestamp, codes string, start_date string, as_of date, preferred_freq string")
+    aliases = spark.createDataFrame([("OLD-SH", "SH", "alias", 1)], "alias_code string, target_code string, kind string, rank int")
+    codes = cd.validate_codes(cd.resolve_aliases(cd.parse_code_lists(requests), aliases), None)
+    usable = sr.usable_request_codes(requests, cd.check_code_coverage(codes, obs.available_codes(data)))
+    rows = sr.series_rows(data)
+    chosen = sr.choose_frequency_per_request(usable, sr.area_frequencies(rows))
+    found = {r["ref_area_code"]: (r["latest_rate"], r["previous_rate"], r["change_from_previous"], r["days_since_latest"])
+             for r in sr.latest_snapshot(rows, chosen, requests).collect()}
+    assert found == {"SH": (0.75, 1.5, -0.75, 3), "NV": (3.0, None, None, 37)}
 
 
 def test_single_observation_has_no_previous(spark):
