@@ -11,9 +11,13 @@ union); linked documents, directly or through others, form a group.
 2. Documents with equal words collapse into their smallest id.
 3. Documents that share a band key are candidates.  Within a key, members are
    compared with one anchor first.  A large group of near copies thus costs as
-   many comparisons as it has members.  Keys that still hold members of different
-   groups are split by a second shared key, and then compared with more and more
-   anchors until nothing is left to compare.
+   many comparisons as it has members.  Large keys that still hold members of
+   different groups come from passages common to unlike documents.  Their members
+   are dealt anew by rare shingles: sets that overlap by ``similarity`` share at
+   least one of the rarest shingles that make up the rest of either set.  These keys
+   are compared with more and more anchors until nothing is left to compare.  At the
+   first rare shingle that two sets share, only those after it can be common too, so
+   most unlike pairs are ruled out by their places alone.
 4. Sketches sort out unlike pairs; the full shingle sets confirm the others.
 """
 
@@ -39,6 +43,8 @@ SKETCH_BITS = 256
 SKETCH_MARGIN = 0.25
 #: Keys with at most so many members have all their pairs compared at once.
 SMALL_KEY = 8
+#: Shingles are ranked by counts in so many hash buckets (2**20, 8 MB at any size of corpus).
+COUNT_BITS = 20
 
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -104,6 +110,32 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["node", "shingles"])
 
 
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``key, node, size, rest`` for each node's rarest shingles, one of which any similar set has too.
+
+    ``size`` counts the node's shingles and ``rest`` those from this one on.
+
+    Every order of shingles that all nodes share gives whole results; the one by
+    frequency leaves the fewest nodes to a key.
+    """
+    bucket = F.shiftrightunsigned(F.col("shingle"), 64 - COUNT_BITS)
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(bucket.alias("bucket")).count().where("count > 1").toArrow()
+    counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+    counts[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, values in zip(batch.column(0), batch.column(1)):
+                values = values.values.to_numpy().view(np.uint64)
+                order = np.lexsort((values, shared.value[values >> np.uint64(64 - COUNT_BITS)]))
+                keys = values[order[:len(values) - -(-percent * len(values) // 100) + 1]]
+                columns = [keys.view(np.int64), np.full(len(keys), node.as_py()), np.full(len(keys), len(values)), len(values) - np.arange(len(keys))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "node", "size", "rest"])
+
+    return sets.select("node", "shingles").mapInArrow(rarest, "key long, node long, size long, rest long")
+
+
 def _estimate(a: str, b: str) -> Column:
     """Similarity that two odd sketches stand for."""
     differing = sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
@@ -126,7 +158,7 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int)
 
 def _groups(documents: DataFrame, nodes: DataFrame, percent: int) -> DataFrame | None:
     """``node, component`` of every node with a link to a different text."""
-    banded = nodes.select("node", F.explode("bands").alias("key"))
+    banded = nodes.select("node", F.col("n_shingles").alias("size"), F.col("n_shingles").alias("rest"), F.explode("bands").alias("key"))
     shared = banded.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     members = materialize(banded.join(shared, "key"), "candidates")
     wanted = materialize(members.select("node").distinct(), "candidate-nodes")
@@ -137,7 +169,7 @@ def _groups(documents: DataFrame, nodes: DataFrame, percent: int) -> DataFrame |
     nodes = materialize(nodes.join(small_side(wanted), "node", "left_semi"), "candidate-sketches")
 
     links, groups, first, last, refined = None, None, 0, 0, False
-    members = _placed(members.select("key", "node"))
+    members = _placed(members)
     while True:
         mixed = members.where(F.col("members") > max(first + 1, first and SMALL_KEY)).withColumn("component", F.col("node"))
         if groups is not None:
@@ -146,28 +178,27 @@ def _groups(documents: DataFrame, nodes: DataFrame, percent: int) -> DataFrame |
             mixed = mixed.join(several.select("key"), "key", "left_semi")
         mixed = mixed.checkpoint()
         if first and not refined:
-            # Keys that a common passage fills with unlike documents: alike ones
-            # also share a second key, which few of the others do.
-            others = mixed.select("key", "node").join(nodes.select("node", F.explode("bands").alias("other")), "node").where("key != other")
-            members = _placed(others.select(F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key"), "node").distinct())
+            unsettled = materialize(mixed.select("node").distinct(), "unsettled")
+            members = _placed(_rare_shingles(sets.join(small_side(unsettled), "node", "left_semi"), percent))
             first, last, refined = 0, 0, True
             continue
         if mixed.isEmpty():
             return groups
         anchors = mixed.where(F.col("place").between(first, last) | (F.lit(first == 0) & (F.col("members") <= SMALL_KEY)))
-        anchors = anchors.select("key", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("place").alias("pa"))
-        pairs = mixed.join(anchors, "key").where("place > pa and component != ca").select("a", F.col("node").alias("b")).distinct()
+        anchors = anchors.select("key", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("place").alias("pa"), F.col("size").alias("sa"), F.col("rest").alias("ra"))
+        possible = 100 * F.least("rest", "ra") >= percent * (F.col("size") + F.col("sa") - F.least("rest", "ra"))
+        pairs = mixed.join(anchors, "key").where(F.expr("place > pa and component != ca") & possible).select("a", F.col("node").alias("b")).distinct()
         found = _confirm(pairs, nodes, sets, percent).checkpoint()
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             groups = components(links)
-        first, last = last + 1, 4 * last + 4
+        first, last = last + 1, 16 * last + 16
 
 
 def _placed(members: DataFrame) -> DataFrame:
-    """``key, node`` rows with each node's place in its key; single members go."""
+    """``key, node, size, rest`` rows with each node's place in its key; single members go."""
     key = Window.partitionBy("key")
-    counted = members.select("key", "node", (F.row_number().over(key.orderBy("node")) - 1).alias("place"), F.count("*").over(key).alias("members"))
+    counted = members.select("key", "node", "size", "rest", (F.row_number().over(key.orderBy("node")) - 1).alias("place"), F.count("*").over(key).alias("members"))
     return materialize(counted.where("members > 1"), "candidate-places")
 
 
