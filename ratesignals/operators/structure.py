@@ -70,7 +70,8 @@ def codelist_for_dataflows(flows: DataFrame, messages: DataFrame,
     """Codes of the area codelist each dataflow uses, and dataflows lacking one.
 
     Returns ``(codes, unresolved)``: the first has one row per dataflow and
-    code; the second lists dataflows with no message or no codelist.
+    code; the second lists dataflows with no message, no codelist, or a
+    codelist without stored codes.
     """
     dims = dimension_codelists(messages).where(F.col("codelist_id").isNotNull()).select(
         "dataflow",
@@ -82,5 +83,6 @@ def codelist_for_dataflows(flows: DataFrame, messages: DataFrame,
     resolved = keyed.join(dims, "dataflow")
     matched = (resolved.join(codes, "codelist")
                .select("agency", "flow_id", "version", "code", "name").distinct())
-    unresolved = keyed.join(dims, "dataflow", "left_anti").select("agency", "flow_id", "version")
+    usable = dims.join(codes.select("codelist").distinct(), "codelist", "left_semi")
+    unresolved = keyed.join(usable, "dataflow", "left_anti").select("agency", "flow_id", "version")
     return matched, unresolved
