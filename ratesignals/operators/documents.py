@@ -164,9 +164,17 @@ def corpus_month_range(docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("documents"))
 
 
-def first_month(docs: DataFrame) -> Column:
-    """The first day of the corpus' first month, as a scalar subquery."""
-    return docs.select(F.trunc(F.min("date"), "month")).scalar()
+def month_range(monthly: DataFrame) -> DataFrame:
+    """``corpus_month_range`` from the corpus' monthly document counts."""
+    return monthly.agg(
+        F.date_format(F.min("month"), "yyyy-MM").alias("first_month"),
+        F.date_format(F.max("month"), "yyyy-MM").alias("last_month"),
+        F.coalesce(F.sum("speech_count"), F.lit(0)).cast("long").alias("documents"))
+
+
+def first_month(monthly: DataFrame) -> Column:
+    """The first ``month``, as a scalar subquery; pass a small written table."""
+    return monthly.select(F.min("month")).scalar()
 
 
 def line_up_with_moves(monthly: DataFrame, moves: DataFrame, columns: list[str]) -> DataFrame:

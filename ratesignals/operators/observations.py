@@ -112,9 +112,13 @@ def accepted_records(checked: DataFrame) -> DataFrame:
 TYPED_COLUMNS = ["_value", "_period_date", "_missing"]
 
 
-def deduplicate(accepted: DataFrame) -> DataFrame:
+def deduplicate(accepted: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per set of rows equal in all 26 tidy columns.
 
+    With ``columns``, only those tidy columns are returned.  The others, long
+    notes among them, then count through a SHA-256 of the whole row and never
+    cross the network.
+
     ``record_id`` is the first delivered copy and ``copies`` the group size.
     The map-side partial aggregate folds exact repeats (the bulk of a
     re-delivered history) before anything crosses the network, and hashing
@@ -126,17 +130,20 @@ def deduplicate(accepted: DataFrame) -> DataFrame:
     pushed below it, where they would re-derive the canonical decimal text
     from the raw field once per reference.
     """
+    kept = TIDY_COLUMNS if columns is None else columns
+    whole_row = F.sha2(F.to_json(F.struct(*TIDY_COLUMNS)), 256).alias("_row")
+    keys = [F.col(c) for c in kept] + ([] if columns is None else [F.col("_row")])
     staged = accepted.select(
-        "record_id", *TIDY_COLUMNS,
+        "record_id", *kept, *([] if columns is None else [whole_row]),
         numeric_value().alias("_v"), to_calendar_date("period_start").alias("_d"),
         is_missing().alias("_m"))
-    return (staged.groupBy(*TIDY_COLUMNS)
+    return (staged.groupBy(*keys)
             .agg(F.min("record_id").alias("record_id"),
                  F.count(F.lit(1)).alias("copies"),
                  F.any_value("_v").alias("_value"),
                  F.any_value("_d").alias("_period_date"),
                  F.any_value("_m").alias("_missing"))
-            .select("record_id", *TIDY_COLUMNS, "copies", *TYPED_COLUMNS))
+            .select("record_id", *kept, "copies", *TYPED_COLUMNS))
 
 
 def published(deduped: DataFrame) -> DataFrame:

@@ -19,11 +19,14 @@ from ratesignals.operators.observations import is_valid, with_typed
 LABEL_COLUMNS = ["ref_area", "frequency", "unit_measure", "unit_mult", "decimals", "title",
                  "source_ref", "compilation", "obs_status_code", "obs_status"]
 
+#: Columns that every series computation needs, besides value and date.
+SERIES_COLUMNS = ["freq_code", "ref_area_code", "obs_status_code"]
 
-def series_rows(deduped: DataFrame) -> DataFrame:
-    """Valid dated rows with the area upper-cased and the label columns kept."""
+
+def series_rows(deduped: DataFrame, labels: list[str] = LABEL_COLUMNS) -> DataFrame:
+    """Valid dated rows with the area upper-cased and the ``labels`` columns kept."""
     typed = with_typed(deduped).select(
-        "record_id", "freq_code", "ref_area_code", *LABEL_COLUMNS,
+        "record_id", *dict.fromkeys([*SERIES_COLUMNS, *labels]),
         F.col("_period_date").alias("period_date"),
         F.col("_value").alias("value"))
     return (typed.where(is_valid() & F.col("period_date").isNotNull())
@@ -35,6 +38,18 @@ def area_frequencies(rows: DataFrame) -> DataFrame:
     return rows.groupBy("area", "freq_code").agg(F.min("record_id").alias("first_record_id"))
 
 
+def recorded_frequencies(accepted: DataFrame) -> DataFrame:
+    """``area_frequencies`` straight from accepted records.
+
+    Repeated records don't change the first record id, so nothing needs to be
+    deduplicated and only a few rows per task are shuffled.
+    """
+    usable = is_valid("_value") & F.col("_period_date").isNotNull()
+    return (with_typed(accepted).groupBy(F.upper("ref_area_code").alias("area"), "freq_code")
+            .agg(F.min(F.when(usable, F.col("record_id"))).alias("first_record_id"))
+            .where(F.col("first_record_id").isNotNull()))
+
+
 def choose_frequency(freqs: DataFrame, preferred: str = "D") -> DataFrame:
     """Per area: ``preferred`` if the area has valid rows at it, else its first row's."""
     return (freqs.groupBy("area")
@@ -56,9 +71,12 @@ def choose_frequency_per_request(wanted: DataFrame, freqs: DataFrame) -> DataFra
                     .otherwise(F.col("fallback")).alias("freq_code")))
 
 
-def usable_request_codes(requests: DataFrame, coverage: DataFrame) -> DataFrame:
-    """Distinct usable codes per request with the request's preferred frequency."""
-    ok = (coverage.where(F.col("status") == "ok")
+def known_request_codes(requests: DataFrame, validated: DataFrame) -> DataFrame:
+    """Distinct known codes per request with the request's preferred frequency.
+
+    Codes without valid data drop out when a frequency is chosen for them.
+    """
+    ok = (validated.where("known")
           .groupBy("request_id", "requested_code")
           .agg(F.min_by("resolved_code", "position").alias("resolved_code")))
     prefs = requests.select("request_id",
@@ -133,14 +151,14 @@ def series_since(rows: DataFrame, chosen: DataFrame, requests: DataFrame) -> Dat
                     "period_date", "value", "record_id"))
 
 
-def latest_rates_all_areas(rows: DataFrame, as_of: str = "2026-12-01",
-                           preferred: str = "D") -> DataFrame:
-    """Latest and previous rate of every area at its chosen frequency."""
-    chosen = choose_frequency(area_frequencies(rows), preferred).withColumnRenamed(
-        "ref_area_code", "area")
-    picked = rows.join(chosen, ["area", "freq_code"])
-    top = latest_two(picked, ["area", "freq_code"], ["ref_area", "obs_status_code"])
-    return top.select(
+def latest_rates_all_areas(rows: DataFrame, as_of: str = "2026-12-01", preferred: str = "D",
+                           freqs: DataFrame | None = None) -> DataFrame:
+    """Latest and previous rate of every area at its chosen frequency.
+
+    ``freqs`` may pass the result of ``area_frequencies`` or ``recorded_frequencies``.
+    """
+    top = latest_two(rows, ["area", "freq_code"], ["ref_area", "obs_status_code"])
+    return chosen_series(top, preferred, area_frequencies(rows) if freqs is None else freqs).select(
         F.col("area").alias("ref_area_code"), "freq_code",
         F.col("latest.ref_area").alias("ref_area"),
         *change_columns(F.lit(as_of).cast("date"))[:3],
@@ -148,10 +166,10 @@ def latest_rates_all_areas(rows: DataFrame, as_of: str = "2026-12-01",
         F.col("latest.obs_status_code").alias("obs_status_code"))
 
 
-def chosen_series(rows: DataFrame, preferred: str = "D") -> DataFrame:
+def chosen_series(rows: DataFrame, preferred: str = "D", freqs: DataFrame | None = None) -> DataFrame:
     """Rows of every area at the frequency chosen with ``preferred``."""
-    chosen = choose_frequency(area_frequencies(rows), preferred).withColumnRenamed(
-        "ref_area_code", "area")
+    freqs = area_frequencies(rows) if freqs is None else freqs
+    chosen = choose_frequency(freqs, preferred).withColumnRenamed("ref_area_code", "area")
     return rows.join(chosen, ["area", "freq_code"])
 
 
@@ -196,9 +214,10 @@ def monthly_moves_bps(filled: DataFrame) -> DataFrame:
                     ((F.col("value") - F.col("prev")) * 100).alias("policy_move_bps")))
 
 
-def moves_from(rows: DataFrame, start: Column | None = None, preferred: str = "D") -> DataFrame:
+def moves_from(rows: DataFrame, start: Column | None = None, preferred: str = "D",
+               freqs: DataFrame | None = None) -> DataFrame:
     """Monthly moves of every area from ``start`` on (rows before it dropped first)."""
-    series = chosen_series(rows, preferred)
+    series = chosen_series(rows, preferred, freqs)
     if start is not None:
         series = series.where(F.col("period_date") >= start)
     return monthly_moves_bps(monthly_gap_fill(monthly_last(keep_last_per_date(series))))

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratesignals.operators import observations as obs
+from ratesignals.operators import series as sr
 from ratesignals.plans.ingest import ingest_records
-from ratesignals.schema import AUDIT_COLUMNS, PUBLISHED_DDL, RAW_FIELDS
-from ratesignals.session import fresh_dir, materialize
+from ratesignals.schema import AUDIT_COLUMNS, PUBLISHED_DDL, RAW_FIELDS, SERIES_KEY
+from ratesignals.session import fresh_dir
 from ratesignals.sources import sinks
 from ratesignals.sources.tables import read_table
 
@@ -20,15 +21,23 @@ def rate_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "rate_records").select("record_id", "source_file", *RAW_FIELDS)
 
 
-def deduplicated(spark: SparkSession, folder: str) -> DataFrame:
-    checked = obs.checked_records(rate_records(spark, folder))
-    return obs.deduplicate(obs.accepted_records(checked))
+def accepted(spark: SparkSession, folder: str) -> DataFrame:
+    return obs.accepted_records(obs.checked_records(rate_records(spark, folder)))
+
+
+def deduplicated(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    return obs.deduplicate(accepted(spark, folder), columns)
+
+
+def series_rows(spark: SparkSession, folder: str, labels: list[str] | None = None) -> DataFrame:
+    """Valid, dated observations with the ``labels`` columns, none by default."""
+    columns = list(dict.fromkeys([*sr.SERIES_COLUMNS, *(labels or [])]))
+    return sr.series_rows(deduplicated(spark, folder, columns), labels or [])
 
 
-def deduplicated_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The deduplicated observations written once, for jobs that read them
-    in several branches (self-joins, coverage beside series)."""
-    return materialize(deduplicated(spark, folder), "deduplicated")
+def series_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequencies at which each area has valid, dated observations."""
+    return sr.recorded_frequencies(accepted(spark, folder))
 
 
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +72,7 @@ def dedupe_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Series keys delivered with different contents."""
-    return obs.conflicting_duplicates(deduplicated(spark, folder))
+    return obs.conflicting_duplicates(deduplicated(spark, folder, SERIES_KEY))
 
 
 def missing_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +84,7 @@ def ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Counters of one ingest: read, rejected, written, duplicates, missing, conflicts."""
     checked = obs.checked_records(rate_records(spark, folder))
     return obs.ingest_metrics(obs.rejected_records(checked),
-                              obs.deduplicate(obs.accepted_records(checked)))
+                              obs.deduplicate(obs.accepted_records(checked), SERIES_KEY))
 
 
 def scan_tidy_typed(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +99,7 @@ def valid_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def available_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Area codes present in the data, with counts of all and of valid rows."""
-    return obs.available_codes(deduplicated(spark, folder))
+    return obs.available_codes(deduplicated(spark, folder, ["ref_area_code", "obs_status_code"]))
 
 
 def ingest_policy_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratesignals.operators import codes as cd
-from ratesignals.operators import observations as obs
 from ratesignals.operators import series as sr
 from ratesignals.operators import structure as st
-from ratesignals.plans.observations import deduplicated, deduplicated_table, rate_records
-from ratesignals.session import fresh_dir
+from ratesignals.plans.observations import available_codes, rate_records, series_frequencies, series_rows
+from ratesignals.session import fresh_dir, materialize
 from ratesignals.sources import sinks
 from ratesignals.sources.tables import read_table
 
@@ -64,13 +63,9 @@ def suggest_codes(spark: SparkSession, folder: str) -> DataFrame:
                             _aliases(spark, folder))
 
 
-def _coverage(spark: SparkSession, folder: str, deduped: DataFrame) -> DataFrame:
-    return cd.check_code_coverage(validate_codes(spark, folder), obs.available_codes(deduped))
-
-
 def check_code_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Status per requested code: unknown, no_data, no_valid_data or ok."""
-    return _coverage(spark, folder, deduplicated(spark, folder))
+    return cd.check_code_coverage(validate_codes(spark, folder), available_codes(spark, folder))
 
 
 def request_code_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,57 +101,45 @@ def unresolved_dataflows(spark: SparkSession, folder: str) -> DataFrame:
     return unresolved
 
 
-def series_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid, dated observations with their label columns."""
-    return sr.series_rows(deduplicated(spark, folder))
-
-
 def choose_frequency(spark: SparkSession, folder: str, preferred: str = "D") -> DataFrame:
     """One frequency per area: the preferred one when it has valid data."""
-    return sr.choose_frequency(sr.area_frequencies(series_rows(spark, folder)), preferred)
-
+    return sr.choose_frequency(series_frequencies(spark, folder), preferred)
 
-class _RequestSeries:
-    """Shared building blocks of the per-request jobs, planned once."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.requests = _requests(spark, folder)
-        deduped = deduplicated_table(spark, folder)
-        self.rows = sr.series_rows(deduped)
-        coverage = _coverage(spark, folder, deduped)
-        wanted = sr.usable_request_codes(self.requests, coverage)
-        self.chosen = sr.choose_frequency_per_request(wanted, sr.area_frequencies(self.rows))
-        self.coverage = coverage
-        self.spark, self.folder = spark, folder
+def _chosen(spark: SparkSession, folder: str) -> DataFrame:
+    """Series per request: each known code with valid data, at one frequency."""
+    wanted = sr.known_request_codes(_requests(spark, folder), validate_codes(spark, folder))
+    return sr.choose_frequency_per_request(wanted, series_frequencies(spark, folder))
 
 
 def select_series(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rows of each usable requested area at its chosen frequency."""
-    r = _RequestSeries(spark, folder)
-    return sr.select_series(r.rows, r.chosen)
+    return sr.select_series(series_rows(spark, folder), _chosen(spark, folder))
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Per requested series: latest and previous value, change, age, attributes."""
-    r = _RequestSeries(spark, folder)
-    return sr.latest_snapshot(r.rows, r.chosen, r.requests)
+    rows = series_rows(spark, folder, sr.LABEL_COLUMNS)
+    return sr.latest_snapshot(rows, _chosen(spark, folder), _requests(spark, folder))
 
 
 def series_since(spark: SparkSession, folder: str) -> DataFrame:
     """History of each requested series from the request's start date on."""
-    r = _RequestSeries(spark, folder)
-    return sr.series_since(r.rows, r.chosen, r.requests)
+    rows = series_rows(spark, folder, ["ref_area"])
+    return sr.series_since(rows, _chosen(spark, folder), _requests(spark, folder))
 
 
 def latest_rates_all_areas(spark: SparkSession, folder: str,
                            as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Latest and previous rate of every area at its chosen frequency."""
-    return sr.latest_rates_all_areas(series_rows(spark, folder), as_of)
+    rows = series_rows(spark, folder, ["ref_area"])
+    return sr.latest_rates_all_areas(rows, as_of, freqs=series_frequencies(spark, folder))
 
 
 def keep_last_per_date(spark: SparkSession, folder: str) -> DataFrame:
     """One value per area and date, the last delivered row winning."""
-    return sr.keep_last_per_date(sr.chosen_series(series_rows(spark, folder)))
+    return sr.keep_last_per_date(
+        sr.chosen_series(series_rows(spark, folder), freqs=series_frequencies(spark, folder)))
 
 
 def monthly_last(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,7 +155,7 @@ def monthly_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_moves_bps(spark: SparkSession, folder: str, start: str | None = None) -> DataFrame:
     """Month-on-month change of every area's rate in basis points."""
     begin = F.lit(start).cast("date") if start else None
-    return sr.moves_from(series_rows(spark, folder), begin)
+    return sr.moves_from(series_rows(spark, folder), begin, freqs=series_frequencies(spark, folder))
 
 
 @dataclass
@@ -195,35 +178,40 @@ def report_job(spark: SparkSession, folder: str, out_dir: str,
     snapshot is written as CSV with a header and as JSON records, the
     history from each request's start date as JSON records.  ``text_branch``,
     when given, runs last with its own output folder and the report's valid
-    dated observations; its failure is recorded in the result and never
-    fails the report.
+    dated observations; its failure is recorded in the result, written as
+    ``text_status``, and never fails the report.
     """
-    r = _RequestSeries(spark, folder)
-    status = cd.request_code_status(r.requests, r.coverage, suggest_codes(spark, folder))
+    requests = _requests(spark, folder)
+    # Snapshot, history and text branch all read these rows.
+    rows = materialize(series_rows(spark, folder, sr.LABEL_COLUMNS), "report-series")
+    chosen = materialize(_chosen(spark, folder), "report-choices")
+    status = request_code_status(spark, folder)
     base = out_dir.rstrip("/")
     paths = {name: f"{base}/{name}" for name in
              ("validation", "snapshot", "snapshot_csv", "snapshot_json", "history",
-              "history_json", "text")}
+              "history_json", "text", "text_status")}
     sinks.write_json_records(status, paths["validation"])
     validation = spark.read.json(paths["validation"], schema=status.schema)
     runnable = validation.where(F.col("runnable")).select("request_id")
     # Each result is computed once into Parquet; the CSV and JSON copies scan it.
-    sinks.write_parquet(sr.latest_snapshot(r.rows, r.chosen, r.requests).join(
+    sinks.write_parquet(sr.latest_snapshot(rows, chosen, requests).join(
         runnable, "request_id", "left_semi"), paths["snapshot"])
     snapshot = spark.read.parquet(paths["snapshot"])
     sinks.write_csv(snapshot, paths["snapshot_csv"])
     sinks.write_json_records(snapshot, paths["snapshot_json"])
-    sinks.write_parquet(sr.series_since(r.rows, r.chosen, r.requests).join(
+    sinks.write_parquet(sr.series_since(rows, chosen, requests).join(
         runnable, "request_id", "left_semi"), paths["history"])
     history = spark.read.parquet(paths["history"])
     sinks.write_json_records(history, paths["history_json"])
     text_result, text_error = None, None
     if text_branch is not None:
         try:
-            text_result = text_branch(paths["text"], r.rows)
+            text_result = text_branch(paths["text"], rows)
         except Exception as exc:
             # The optional branch is contained: its failure is reported, not raised.
             text_error = f"{type(exc).__name__}: {exc}"
+        sinks.write_json_records(spark.createDataFrame([(text_error is None, text_error)], "complete boolean, error string"),
+                                 paths["text_status"])
     return ReportResult(snapshot=snapshot, history=history, validation=validation,
                         text_signals=text_result, text_error=text_error, paths=paths)
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +17,8 @@ from ratesignals.operators import archives as ar
 from ratesignals.operators import documents as dc
 from ratesignals.operators import series as sr
 from ratesignals.operators import stance as stn
-from ratesignals.plans.observations import deduplicated
-from ratesignals.session import fresh_dir
+from ratesignals.plans.observations import series_frequencies, series_rows
+from ratesignals.session import fresh_dir, materialize
 from ratesignals.sources import sinks
 from ratesignals.sources.tables import read_table
 
@@ -72,17 +71,18 @@ def corpus_month_range(spark: SparkSession, folder: str) -> DataFrame:
     return dc.corpus_month_range(recent_documents(spark, folder))
 
 
-def area_moves_from(spark: SparkSession, folder: str, recent: DataFrame) -> DataFrame:
-    """Monthly moves of every area from the first month of ``recent`` on."""
-    rows = sr.series_rows(deduplicated(spark, folder))
-    return sr.moves_from(rows, dc.first_month(recent))
+def area_moves_from(spark: SparkSession, folder: str, monthly: DataFrame) -> DataFrame:
+    """Monthly moves of every area from the first month of ``monthly`` on."""
+    return sr.moves_from(series_rows(spark, folder), dc.first_month(monthly), freqs=series_frequencies(spark, folder))
 
 
 def terms_vs_moves(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly term counts of recent speeches beside every area's monthly moves."""
-    recent = recent_documents(spark, folder)
-    return dc.line_up_with_moves(dc.monthly_term_frequencies(recent),
-                                 area_moves_from(spark, folder, recent), TERM_COLUMNS)
+    """Monthly term counts of recent speeches beside every area's monthly moves.
+
+    The monthly counts are written first, so the texts are read once.
+    """
+    monthly = materialize(monthly_term_frequencies(spark, folder), "monthly-terms")
+    return dc.line_up_with_moves(monthly, area_moves_from(spark, folder, monthly), TERM_COLUMNS)
 
 
 # --- stance -----------------------------------------------------------------
@@ -177,9 +177,9 @@ def text_signal_job(spark: SparkSession, folder: str, out_dir: str, today: str =
                     years: int = YEARS, series: DataFrame | None = None) -> TextSignalResult:
     """Yearly speech archives to monthly term counts lined up with area moves.
 
-    Reads only the archive years the lookback touches, normalises each
-    year's batch, stacks them, applies the lookback, counts terms per month
-    and lines them up with moves from the first document month.  The monthly
+    Reads only the archive years the lookback touches, in one scan, applies
+    the lookback, counts terms per month and lines them up with moves from
+    the first document month.  The monthly
     counts, the term summary, the month range and the per-year status are
     written under ``out_dir``; with no surviving document every output is
     empty but keeps its columns.  ``series`` may pass valid dated
@@ -187,26 +187,19 @@ def text_signal_job(spark: SparkSession, folder: str, out_dir: str, today: str =
     """
     wanted = dc.lookback_years(today, years)
     raw = scan_yearly_archives(spark, folder, today, years)
-    batches = [dc.normalize_documents(raw.where(F.col("archive_year") == y),
-                                      keep=["archive_year"]) for y in wanted]
-    recent = dc.lookback_filter(dc.union_batches(batches), today, years).drop("archive_year")
-    monthly = dc.monthly_term_frequencies(recent).persist(StorageLevel.MEMORY_AND_DISK)
+    recent = dc.lookback_filter(dc.normalize_documents(raw), today, years)
     base = out_dir.rstrip("/")
     paths = {name: f"{base}/{name}" for name in
              ("monthly_terms", "term_summary", "month_range", "year_status", "lined_up")}
-    try:
-        status = ar.year_status(spark, raw, select_archive_member(spark, folder), wanted)
-        sinks.write_parquet(monthly, paths["monthly_terms"])
-        sinks.write_parquet(dc.term_summary(monthly), paths["term_summary"])
-        sinks.write_parquet(dc.corpus_month_range(recent), paths["month_range"])
-        sinks.write_parquet(status, paths["year_status"])
-        first = spark.read.parquet(paths["monthly_terms"]).select(F.min("month")).scalar()
-        rows = series if series is not None else sr.series_rows(deduplicated(spark, folder))
-        lined = dc.line_up_with_moves(spark.read.parquet(paths["monthly_terms"]),
-                                      sr.moves_from(rows, first), TERM_COLUMNS)
-        sinks.write_parquet(lined, paths["lined_up"])
-    finally:
-        monthly.unpersist()
+    sinks.write_parquet(dc.monthly_term_frequencies(recent), paths["monthly_terms"])
+    monthly = spark.read.parquet(paths["monthly_terms"])
+    sinks.write_parquet(dc.term_summary(monthly), paths["term_summary"])
+    sinks.write_parquet(dc.month_range(monthly), paths["month_range"])
+    status = ar.year_status(spark, raw, select_archive_member(spark, folder), wanted)
+    sinks.write_parquet(status, paths["year_status"])
+    moves = (area_moves_from(spark, folder, monthly) if series is None
+             else sr.moves_from(series, dc.first_month(monthly)))
+    sinks.write_parquet(dc.line_up_with_moves(monthly, moves, TERM_COLUMNS), paths["lined_up"])
     return TextSignalResult(
         lined_up=spark.read.parquet(paths["lined_up"]),
         monthly_terms=spark.read.parquet(paths["monthly_terms"]),
@@ -267,5 +260,6 @@ def stance_vs_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly stance of recent speeches beside every area's monthly moves."""
     recent = recent_documents(spark, folder)
     result = stance_job(spark, recent, fresh_dir(spark, "stance"))
-    return dc.line_up_with_moves(result.monthly, area_moves_from(spark, folder, recent),
-                                 STANCE_COLUMNS)
+    # Documents without a classified sentence count for the first month too.
+    months = materialize(recent.select(F.trunc("date", "month").alias("month")).distinct(), "document-months")
+    return dc.line_up_with_moves(result.monthly, area_moves_from(spark, folder, months), STANCE_COLUMNS)

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from ratesignals.plans import reports, speeches
-from ratesignals.session import fresh_dir
+from ratesignals.session import checkpoint_root, fresh_dir
 
 
 def test_report_job_keeps_runnable_requests_and_contains_text_failures(spark, data_dir):
@@ -24,7 +24,29 @@ def test_report_job_keeps_runnable_requests_and_contains_text_failures(spark, da
     for row in blocked:
         assert len(row["suggestions"]) >= 1
     assert os.path.isdir(result.paths["snapshot_csv"])
-    assert result.history.count() >= 0
+    status = spark.read.json(result.paths["text_status"]).first()
+    assert not status["complete"] and "text branch unavailable" in status["error"]
+    history = {r[0] for r in result.history.select("request_id").distinct().collect()}
+    assert history and history <= snap_requests
+
+
+def test_series_queries_write_nothing(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    root = checkpoint_root(spark)
+    before = set(os.listdir(root))
+    for query in (reports.latest_snapshot, reports.series_since, reports.select_series, reports.monthly_moves_bps):
+        query(spark, folder)
+    assert set(os.listdir(root)) == before
+
+
+def test_terms_line_up_with_every_months_moves(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    monthly = {r["month"]: r["speech_count"] for r in speeches.monthly_term_frequencies(spark, folder).collect()}
+    moves = {(r["ref_area_code"], r["month"]) for r in reports.monthly_moves_bps(spark, folder, str(min(monthly))).collect()}
+    lined = speeches.terms_vs_moves(spark, folder).collect()
+    assert {(r["ref_area_code"], r["month"]) for r in lined if r["ref_area_code"]} == moves
+    assert {r["month"] for r in lined} >= set(monthly)
+    assert all(r["speech_count"] == monthly.get(r["month"]) for r in lined)
 
 
 def test_text_signal_job_empty_window_keeps_schemas(spark, data_dir):

@@ -27,7 +27,7 @@ def test_snapshot_resolves_aliases_and_skips_missing_values(spark):
         "request_id bigint, requested_at timestamp, codes string, start_date string, as_of date, preferred_freq string")
     aliases = spark.createDataFrame([("OLD-SH", "SH", "alias", 1)], "alias_code string, target_code string, kind string, rank int")
     codes = cd.validate_codes(cd.resolve_aliases(cd.parse_code_lists(requests), aliases), None)
-    usable = sr.usable_request_codes(requests, cd.check_code_coverage(codes, obs.available_codes(data)))
+    usable = sr.known_request_codes(requests, codes)
     rows = sr.series_rows(data)
     chosen = sr.choose_frequency_per_request(usable, sr.area_frequencies(rows))
     found = {r["ref_area_code"]: (r["latest_rate"], r["previous_rate"], r["change_from_previous"], r["days_since_latest"])
@@ -70,3 +70,27 @@ def test_moves_sum_to_total_change(spark):
         day(f"2023-{m:02d}-10", v) for m, v in zip([1, 3, 4, 7, 12], values)]))
     total = sum(r["policy_move_bps"] for r in sr.moves_from(rows).collect())
     assert abs(total - 100 * (6.00 - 5.00)) < 1e-9
+
+
+def test_request_gets_its_series_from_the_start_date_on(spark):
+    rows = sr.series_rows(deduped(spark, day("2022-05-01", "1"), day("2022-05-02", "2"), day("2022-05-03", "3"),
+                                  dict(freq="M: Monthly", time_period="2022-05", obs_value="9")))
+    requests = spark.createDataFrame([(1, "2022-05-02", None), (2, None, "m")], "request_id bigint, start_date string, preferred_freq string")
+    codes = spark.createDataFrame([(1, 1, "nv", "nv", True), (1, 2, "nv", "nv", True), (2, 1, "NV", "NV", True), (2, 2, "XX", "XX", False)],
+                                  "request_id bigint, position int, requested_code string, resolved_code string, known boolean")
+    chosen = sr.choose_frequency_per_request(sr.known_request_codes(requests, codes), sr.area_frequencies(rows))
+    picked = sr.select_series(rows, chosen).select("request_id", "freq_code", "value").collect()
+    assert sorted(map(tuple, picked)) == [(1, "D", 1.0), (1, "D", 2.0), (1, "D", 3.0), (2, "M", 9.0)]
+    since = sr.series_since(rows, chosen, requests).select("request_id", "label", "value").collect()
+    assert sorted(map(tuple, since)) == [(1, "nv - Northvale", 2.0), (1, "nv - Northvale", 3.0), (2, "NV - Northvale", 9.0)]
+
+
+def test_few_columns_keep_rows_apart_that_differ_elsewhere(spark):
+    accepted = obs.accepted_records(obs.checked_records(records(
+        spark, day("2022-05-01", "1"), day("2022-05-01", "1"), dict(day("2022-05-01", "1"), title="Other"),
+        dict(day("2022-05-01", "1"), title=None), day("2022-05-02", ""))))
+    narrow = obs.deduplicate(accepted, ["freq_code", "ref_area_code", "obs_status_code"])
+    assert "title" not in narrow.columns
+    key = ["record_id", "copies", "_value"]
+    assert sorted(map(repr, narrow.select(*key).collect())) == sorted(map(repr, obs.deduplicate(accepted).select(*key).collect()))
+    assert sr.recorded_frequencies(accepted).collect() == sr.area_frequencies(sr.series_rows(obs.deduplicate(accepted))).collect()
