@@ -9,9 +9,10 @@ before, so that the whole level is one rising sequence, and a word is looked up
 by successor search relative to its context.  Probabilities take eight bits.
 
 Spark counts each level in two steps, first by a hash of the whole n-gram, so that
-no frequent word gathers in one task, then by context, where only n-grams that
-occur twice or more are left.  The levels lie in files of bounded size in the
-shared folder.  Tasks map them into memory instead of loading them.
+no frequent word gathers in one task, then by context, where each n-gram is left
+once.  All n-grams are kept, also those that occur a single time.  The levels lie
+in files of bounded size in the shared folder.  Tasks map them into memory instead
+of loading them.
 """
 
 from __future__ import annotations
@@ -32,8 +33,6 @@ from ratesignals.llm.words import hashed_blocks, mix
 from ratesignals.session import fresh_dir, ship_package
 
 ORDER = 3
-#: Longer n-grams than single words are kept if they occur so often.
-MIN_COUNT = 2
 DISCOUNT = 0.75
 #: Text bytes per file of a level, and words that a task handles at once.
 FILE_BYTES = 128 << 20
@@ -238,7 +237,7 @@ _COUNTED = "shard int, keys binary, counts binary"
 _SAVED = "shard int, path string, size long, tokens long"
 
 
-def build(training: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT) -> Model:
+def build(training: DataFrame, order: int = ORDER) -> Model:
     """Model of the column ``text``; null texts count as empty."""
     spark = training.sparkSession
     folder = fresh_dir(spark, "language-model")
@@ -281,9 +280,8 @@ def build(training: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT) -
                 keys, counts = np.unique(context[use].astype(np.uint64) * base + ids[use].astype(np.uint64), return_counts=True)
                 yield _emit(keys, counts, _shard(mix(keys), shards), shards)
 
-        def frequent(group: pd.DataFrame) -> pd.DataFrame:
+        def by_context(group: pd.DataFrame) -> pd.DataFrame:
             keys, counts = summed(group)
-            keys, counts = keys[counts >= min_count], counts[counts >= min_count]
             return _emit(keys, counts, _context_shard((keys // base).astype(np.int64), above, shards), shards).to_pandas()
 
         def save_level(group: pd.DataFrame) -> pd.DataFrame:
@@ -302,7 +300,7 @@ def build(training: DataFrame, order: int = ORDER, min_count: int = MIN_COUNT) -
                 "totals": Sequence.encode(np.concatenate([[0], np.cumsum(counts)])), "own": quantise(own), "rest": quantise(rest)}))
             return pd.DataFrame([(shard, path, len(keys), counts.sum())], columns=["shard", "path", "size", "tokens"])
 
-        counted = training.select("text").mapInArrow(ngrams, _COUNTED).groupBy("shard").applyInPandas(frequent, _COUNTED)
+        counted = training.select("text").mapInArrow(ngrams, _COUNTED).groupBy("shard").applyInPandas(by_context, _COUNTED)
         model.levels.append(level(counted.groupBy("shard").applyInPandas(save_level, _SAVED)))
     return model
 

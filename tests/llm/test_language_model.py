@@ -35,7 +35,7 @@ def test_scores_equal_a_plain_model(spark, documents):
     def p(gram):
         if len(gram) == 1:
             return (grams[1][gram] + 0.5) / (total + 0.5 * (kinds + 1))
-        kept = {g: c for g, c in grams[len(gram)].items() if g[:-1] == gram[:-1] and c > 1}
+        kept = {g: c for g, c in grams[len(gram)].items() if g[:-1] == gram[:-1]}
         if not kept:
             return p(gram[1:])
         seen = grams[len(gram) - 1][gram[:-1]]
