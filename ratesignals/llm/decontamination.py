@@ -7,9 +7,11 @@ fingerprints that differ in at most three bits have an equal block, so equal
 blocks find every fingerprint within that radius.  What they find is then
 compared word for word: the item counts as contained if the five-word shingles
 of item and document, weighted by how few items have them, overlap by at least
-0.8.  At that overlap only words close to an item's ends can differ.  Windows
+0.8.  At that overlap only words close to a short item's ends can differ.  Windows
 are therefore a little shorter than the item and taken at its start, middle and
-end, so that one of them has no changed word.
+end, so that one of them has no changed word.  In a longer item words in the
+middle can differ too, about one in 45.  It is also looked up by separate tiles,
+one more than the changes it can have, so that one tile is unchanged.
 
 The benchmark is small next to the corpus.  Its index goes to all tasks, in
 slices of a fixed number of items if the benchmark is larger than that.
@@ -39,6 +41,8 @@ SLICE_ITEMS = 20_000
 LENGTHS = sorted({round(SHINGLE * (7 / 6) ** k) for k in range(21)})
 #: A window covers at most this part of its item.
 COVER = 0.88
+#: Overlap from which an item counts as contained.
+SIMILARITY = 0.8
 
 _LANES = np.array([sum(((b >> k) & 1) << (8 * k) for k in range(8)) for b in range(256)], dtype=np.uint64)
 _TOPS = np.uint64(0x8080808080808080)
@@ -78,7 +82,7 @@ def shingle_counts(words: np.ndarray) -> Counter:
 class ItemIndex:
     """Fingerprints, shingles and shingle weights of benchmark items."""
 
-    def __init__(self, ids: list[int], texts: pa.Array, weights: dict[bytes, float] | None = None):
+    def __init__(self, ids: list[int], texts: pa.Array, least: float = SIMILARITY):
         self.ids, self.words = [], []
         for row, _, words, firsts in hashed_blocks(texts):
             for i in range(len(firsts) - 1):
@@ -92,11 +96,29 @@ class ItemIndex:
         for item, words in enumerate(self.words):
             length = max((n for n in LENGTHS if n <= COVER * len(words)), default=len(words))
             spare = len(words) - length
-            for start in sorted({*range(0, spare + 1, length), spare // 2, spare}):
+            places = {(length, start) for start in (*range(0, spare + 1, length), spare // 2, spare)}
+            for length, start in sorted(places | self._tiles(words, least)):
                 probes[length].append((window_fingerprints(running_sums(words[start:start + length]), length)[0], item, start))
         self.probes = {length: tuple(map(np.array, zip(*found))) for length, found in probes.items()}
         self.tables = {length: self._table(found[0]) for length, found in self.probes.items()}
 
+    def _tiles(self, words: np.ndarray, least: float) -> set[tuple[int, int]]:
+        """Length and start of separate windows, more than there can be changes at an overlap of ``least``.
+
+        A change costs the item the shingles around it and adds as many others.
+        Four words between tiles, and at both ends, make every tile that a
+        change reaches cost five shingles.
+        """
+        weights = np.array([self.weights[words[i:i + SHINGLE].tobytes()] for i in range(len(words) - SHINGLE + 1)])
+        if len(weights) < SHINGLE or least <= 0:
+            return set()
+        cost = SHINGLE * least + np.convolve(weights, np.ones(SHINGLE), "valid").min()
+        tiles = int((1 - least) * weights.sum() / cost + 1e-9) + 1
+        gap = SHINGLE - 1
+        room = (len(words) - gap) // tiles
+        length = max((n for n in LENGTHS if n <= room - gap), default=0)
+        return {(length, gap + k * room) for k in range(tiles)} if tiles > 1 and length else set()
+
     @staticmethod
     def _table(prints: np.ndarray) -> list[np.ndarray]:
         """Per block, which 16-bit values an item has there."""
@@ -146,7 +168,7 @@ class ItemIndex:
             yield text, item, begin, score
 
 
-def contained_items(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
+def contained_items(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Items found in documents: ``doc_id, item_id, first_word, similarity``.
 
     One row per document and item, for the item's best place.  Letters A-Z
@@ -161,7 +183,7 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, similarity: floa
     found = None
     for part in range(slices):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == part).toArrow()
-        index = documents.sparkSession.sparkContext.broadcast(ItemIndex(own["item_id"].to_pylist(), own["text"].combine_chunks()))
+        index = documents.sparkSession.sparkContext.broadcast(ItemIndex(own["item_id"].to_pylist(), own["text"].combine_chunks(), similarity))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -178,7 +200,7 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, similarity: floa
 _FOUND = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("first_word", pa.int64()), ("similarity", pa.float64())])
 
 
-def without_benchmark_items(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
+def without_benchmark_items(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents that contain no benchmark item."""
     return without(documents, contained_items(documents, benchmark, similarity))
 

@@ -15,6 +15,20 @@ def test_planted_items_are_found_and_no_others(spark, documents):
     assert kept == {100 + k for k in range(40)}
 
 
+def test_long_items_with_changed_middle_words_are_found(spark, documents):
+    items = [(k, prose(k, 49 + 3 * k)) for k in range(60)]
+    rows = []
+    for k, text in items:
+        words = text.split()
+        changes = (len(words) - 4) // 45
+        for c in range(changes):
+            words[(2 * c + 1) * len(words) // (2 * changes)] = f"changed{c}"
+        rows.append((k, f"{prose(900 + k, 40)} {' '.join(words)} {prose(980 + k, 40)}"))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in contained_items(documents(rows), benchmark).collect()}
+    assert found == {(k, k) for k, _ in items}
+
+
 def test_odd_rows_and_empty_tables(spark, documents):
     benchmark = spark.createDataFrame([(1, prose(2, 60))], "item_id long, text string")
     assert [r["doc_id"] for r in contained_items(documents(ODD), benchmark).collect()] == [9004, 9004]
