@@ -1,4 +1,4 @@
-"""Removal of lines that repeat an earlier line, up to one changed word.
+"""Removal of lines and long passages that repeat earlier ones, up to changed words.
 
 Two lines are alike if their word sequences are equal or one word inserted,
 deleted or replaced turns one into the other.  The join that finds them is a
@@ -13,20 +13,35 @@ equal remainders at the same place, an inserted word leaves the other line.
   line with thousands of variants costs as many rows as it has variants.
 
 The position of a line is its document's id, then its place in the text.
+
+What is left is compared again in pieces, so that a passage is found inside lines
+that differ elsewhere.  A line is cut before each word whose hash is the least of
+the seven words on both sides: equal passages are cut alike, wherever they stand,
+and a piece has eight words or more.  Pieces take the place of lines in the same
+join, and successive repeated pieces go if they add up to a long passage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratesignals.llm.joins import small_side
-from ratesignals.session import materialize
+from ratesignals.llm.words import word_hashes, word_starts
+from ratesignals.session import materialize, ship_package
 
 SPACES = r"[\x20\x09-\x0D]+"
 
 #: Shorter lines, such as greetings and headings, may repeat.
 MIN_WORDS = 8
+#: Words in successive repeated pieces that make a long passage.  The passage itself
+#: is longer: at both ends it reaches into pieces that differ.
+PASSAGE_WORDS = 16
 
 
 def _words(line: Column) -> Column:
@@ -125,10 +140,84 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     return dropped.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
 
+def pieces(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each piece of a text begins, and its number of words; every line begins a piece."""
+    data = np.frombuffer(text, dtype=np.uint8)
+    lines = np.concatenate([[0], np.flatnonzero(data == 10) + 1])
+    words = word_starts(data)
+    cuts = np.zeros(0, dtype=np.int64)
+    if len(words) >= 2 * MIN_WORDS:
+        hashes, _ = word_hashes(data, np.array([0, len(data)]))
+        around = np.lib.stride_tricks.sliding_window_view(hashes, 2 * MIN_WORDS - 1)
+        cuts = np.flatnonzero(around.argmin(axis=1) == MIN_WORDS - 1) + MIN_WORDS - 1
+        firsts = np.append(np.searchsorted(words, lines), len(words))
+        line = np.searchsorted(firsts, cuts, side="right")
+        cuts = cuts[(cuts - firsts[line - 1] >= MIN_WORDS) & (firsts[line] - cuts >= MIN_WORDS)]
+    starts = np.sort(np.concatenate([lines, words[cuts]]))
+    return starts, np.diff(np.append(np.searchsorted(words, starts), len(words)))
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with every piece on a line of its own."""
+    for batch in batches:
+        texts = []
+        for text in batch.column(1).to_pylist():
+            data = text.encode("utf-8", "replace")
+            bounds = [*pieces(data)[0].tolist(), len(data)]
+            texts.append(b"\n".join(data[a:b].removesuffix(b"\n") for a, b in zip(bounds, bounds[1:])).decode())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
+
+
+def without_passages(text: str, repeated: set[int]) -> tuple[str, int]:
+    """The text without long runs of ``repeated`` pieces, and the number of lines that went whole.
+
+    Pieces too short to be compared stay, and don't end a run.
+    """
+    data = text.encode("utf-8", "replace")
+    starts, sizes = pieces(data)
+    dropped, run, words = set(), [], 0
+    for k, size in enumerate([*sizes.tolist(), MIN_WORDS]):
+        if k in repeated:
+            run.append(k)
+            words += size
+        elif size >= MIN_WORDS:
+            if words >= PASSAGE_WORDS:
+                dropped.update(run)
+            run, words = [], 0
+    bounds = [*starts.tolist(), len(data)]
+    lines, line, whole, gone = [], [], True, 0
+    for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        whole = whole and k in dropped
+        if k not in dropped:
+            line.append(data[a:b].removesuffix(b"\n"))
+        if k == len(starts) - 1 or data[b - 1:b] == b"\n":
+            if whole:
+                gone += 1
+            else:
+                lines.append(b"".join(line))
+            line, whole = [], True
+    return b"\n".join(lines).decode(), gone
+
+
+def _without_repeated_passages(documents: DataFrame) -> DataFrame:
+    """``documents`` with ``lines_removed``, without long passages that repeat an earlier one."""
+    ship_package(documents.sparkSession)
+    usable = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
+    places = materialize(repeated_lines(usable.mapInArrow(_cut, usable.schema)), "repeated-pieces").withColumnRenamed("doc_id", "_doc")
+
+    @F.pandas_udf("text string, gone int")
+    def rest(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(t, 0) if t is None or p is None else without_passages(t, set(p)) for t, p in zip(texts, places)], columns=["text", "gone"])
+
+    joined = documents.join(small_side(places), F.col("doc_id") == F.col("_doc"), "left").withColumn("_rest", rest("text", "places"))
+    changed = {"text": F.col("_rest.text"), "lines_removed": F.col("lines_removed") + F.col("_rest.gone")}
+    return joined.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in documents.columns])
+
+
 def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The documents without repeated lines, with a column ``lines_removed``.
+    """The documents without repeated lines and passages, with a column ``lines_removed``.
 
-    ``text`` keeps its other lines as they are, and ``n_chars``, where present,
+    ``lines_removed`` counts lines that went whole.  ``text`` keeps the rest as it is, and ``n_chars``, where present,
     follows the new text.  A null text and a row without an id stay unchanged.
     Rows that repeat an id count as one document: what goes from one goes from
     all.  ``lines_removed`` replaces a column of that name.
@@ -142,6 +231,7 @@ def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) ->
     text = F.when(F.col("places").isNull(), F.col("text")).otherwise(_pick("text", kept))
     removed = F.coalesce(F.size("places"), F.lit(0)).alias("lines_removed")
     result = joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in columns], removed)
+    result = _without_repeated_passages(result)
     return result.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in columns else result
 
 
@@ -152,5 +242,5 @@ def _pick(text: str, places: Column) -> Column:
 
 
 def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
-    """All ``documents`` without the lines that repeat an earlier one."""
+    """All ``documents`` without the lines and long passages that repeat an earlier one."""
     return without_repeated_lines(spark.read.parquet(f"{folder}/documents.parquet"))

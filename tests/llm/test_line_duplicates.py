@@ -47,6 +47,17 @@ def test_other_lines_and_columns_stay(documents):
     assert result[3]["text"] == "" and result[3]["source"] == "site0"
 
 
+def test_long_passages_inside_other_lines_are_cut(documents):
+    long, passage = prose(1, 150).split(), prose(2, 120)
+    changed = [*long[:40], "other", *long[41:110], "more", *long[111:]]
+    rows = [(1, " ".join(long)), (2, " ".join(changed)), (3, f"{prose(3, 30)} {passage} {prose(4, 30)}"),
+            (4, f"{prose(5, 30)} {passage} {prose(6, 30)}\nlast"), (5, prose(7, 200))]
+    result = {r["doc_id"]: r["text"] for r in without_repeated_lines(documents(rows)).collect()}
+    assert all(result[k] == dict(rows)[k] for k in (1, 3, 5))
+    assert len(result[2].split()) < 50
+    assert result[4].startswith(prose(5, 30)) and result[4].endswith(f"{prose(6, 30)}\nlast") and len(result[4].split()) < 61 + 50
+
+
 def test_odd_rows_and_empty_table(documents):
     result = without_repeated_lines(documents(ODD)).collect()
     assert len(result) == len(ODD)
