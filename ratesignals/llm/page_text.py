@@ -1,12 +1,14 @@
 """Main text of web pages, without what a site repeats around it.
 
 Every element that groups others (``div``, ``nav``, ``ul`` and so on) is hashed
-with all it contains.  Spark counts on how many pages of a host each hash
-occurs; elements that recur on many pages are the site's template and are cut.
+with all it contains.  Spark counts how many different texts of a host surround
+each hash; elements that recur in many texts are the site's template and are cut.
 Elements whose tag or class says that they are menus, adverts, notices, forms or
 comments go too.  If the page marks its article, only that is text.
 
-An article that itself recurs, as on mirrored pages, is content, not template.
+An article that itself recurs, as on mirrored pages, is content, not template, and
+so is all that holds it.  Within an article, an element counts only where it has at
+most half of the text: a story under changing bylines is no template.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from ratesignals.llm.joins import small_side
 from ratesignals.session import materialize, ship_package
 
-#: An element is template if it is on at least so many pages of its host.
+#: An element is template if at least so many different texts of its host surround it.
 TEMPLATE_PAGES = 10
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.S)
@@ -43,6 +46,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: Elements that may be template.
 GROUPS = {"div", "section", "header", "ul", "ol", "dl", "table", "figure", "nav", "aside", "footer", "form", "article", "main"}
+#: Elements that hold an article; they are never template.
+ARTICLES = {"article", "main"}
 #: Words in a class, id or role that mark an element as no part of the text.
 LABELS = {"ad", "ads", "advert", "advertisement", "banner", "sponsored", "promo", "menu", "nav", "navbar", "navigation", "breadcrumb",
           "breadcrumbs", "sidebar", "footer", "masthead", "cookie", "cookies", "consent", "notice", "alert", "popup", "modal", "newsletter",
@@ -90,7 +95,7 @@ def parse(page: str) -> Element:
                     element.end = token.start()
                 del stack[depth:]
         inside = any(e.article for e in stack)
-        element = Element(tag, token.start(), at, article=tag in ("article", "main") and not inside)
+        element = Element(tag, token.start(), at, article=tag in ARTICLES and not inside)
         element.skipped = tag in SKIPPED or tag == "header" and not inside or not element.article and tag not in ("html", "body") and _labelled(token[3])
         stack[-1].children.append(element)
         if tag in RAW:
@@ -113,21 +118,62 @@ def _all(element: Element) -> Iterator[Element]:
         waiting.extend(c for c in element.children if isinstance(c, Element))
 
 
-def subtrees(page: str) -> set[int]:
-    """Hashes of the page's grouping elements."""
-    return {subtree_hash(page, e) for e in _all(parse(page)) if e.tag in GROUPS}
+def subtrees(page: str) -> set[tuple[int, int | None]]:
+    """Hashes of the page's elements that may be template, each with that of the text around it.
 
+    That text is the closest article's, or the page's if there is none.  It is
+    None where the element has more than half of an article's text.
+    """
+    root = parse(page)
+    articles = sorted(e.start for e in _all(root) if e.tag in ARTICLES)
+    places, sizes = [], [0]
+    for start, end in sorted(_texts(root)):
+        places.append(start)
+        sizes.append(sizes[-1] + len(_SPACE.sub(" ", page[start:end]).strip()))
 
-def subtree_hash(page: str, element: Element) -> int:
-    text = _SPACE.sub(" ", page[element.start:element.end])
+    def size(element: Element) -> int:
+        return sizes[bisect_left(places, element.end)] - sizes[bisect_left(places, element.start)]
+
+    found = set()
+    waiting = [(root, _hash(main_text(page, set())), None)]
+    while waiting:
+        element, around, most = waiting.pop()
+        if element.tag in ARTICLES:
+            around, most = _hash(_blocks(page, [element], set())), size(element) / 2
+        elif element.tag in GROUPS and bisect_right(articles, element.start) == bisect_left(articles, element.end):
+            found.add((subtree_hash(page, element), around if most is None or size(element) <= most else None))
+        waiting.extend((c, around, most) for c in element.children if isinstance(c, Element))
+    return found
+
+
+def _texts(root: Element) -> Iterator[tuple[int, int]]:
+    """Places of all text outside skipped elements."""
+    waiting = [root]
+    while waiting:
+        for child in waiting.pop().children:
+            if isinstance(child, tuple):
+                yield child
+            elif not child.skipped:
+                waiting.append(child)
+
+
+def _hash(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
+def subtree_hash(page: str, element: Element) -> int:
+    return _hash(_SPACE.sub(" ", page[element.start:element.end]))
+
+
 def main_text(page: str, template: set[int]) -> str:
     """The page's blocks of text, one to a line, without elements in ``template``."""
     root = parse(page)
     articles = [e for e in _all(root) if e.article]
     articles.sort(key=lambda e: e.start)
+    return _blocks(page, articles or [root], template)
+
+
+def _blocks(page: str, tops: list[Element], template: set[int]) -> str:
     blocks, current = [], []
 
     def flush() -> None:
@@ -136,8 +182,7 @@ def main_text(page: str, template: set[int]) -> str:
             blocks.append(text)
         current.clear()
 
-    for top in articles or [root]:
-        mirrored = top.article and bool(template) and subtree_hash(page, top) in template
+    for top in tops:
         waiting: list[Element | tuple[int, int] | None] = [top]
         while waiting:
             item = waiting.pop()
@@ -145,7 +190,7 @@ def main_text(page: str, template: set[int]) -> str:
                 flush()
             elif isinstance(item, tuple):
                 current.append(page[item[0]:item[1]])
-            elif not item.skipped and not (template and not mirrored and item.tag in GROUPS and subtree_hash(page, item) in template):
+            elif not item.skipped and not (template and item.tag in GROUPS - ARTICLES and subtree_hash(page, item) in template):
                 if item.tag == "br":
                     current.append(" ")
                 elif item.tag not in INLINE:
@@ -160,8 +205,11 @@ def main_text(page: str, template: set[int]) -> str:
 
 def _hash_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [sorted(subtrees(page or "")) for page in batch.column(2).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))], names=["row", "host", "hashes"])
+        found = [[{"hash": own, "around": around} for own, around in subtrees(page or "")] for page in batch.column(2).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, _ELEMENTS)], names=["row", "host", "elements"])
+
+
+_ELEMENTS = pa.list_(pa.struct([("hash", pa.int64()), ("around", pa.int64())]))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,9 +228,9 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Data
     ship_package(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
     hashed = pages.select(F.col("page_id").cast("long").alias("row"), host.alias("host"), "html").mapInArrow(
-        _hash_pages, "row long, host string, hashes array<long>")
-    hashed = materialize(hashed.select("row", "host", F.explode("hashes").alias("hash")), "page-elements")
-    template = hashed.groupBy("host", "hash").agg(F.count("*").alias("pages")).where(F.col("pages") >= template_pages).select("host", "hash")
+        _hash_pages, "row long, host string, elements array<struct<hash: long, around: long>>")
+    hashed = materialize(hashed.select("row", "host", F.inline("elements")), "page-elements")
+    template = hashed.groupBy("host", "hash").agg(F.count_distinct("around").alias("texts")).where(F.col("texts") >= template_pages).select("host", "hash")
     own = hashed.join(small_side(materialize(template, "site-templates")), ["host", "hash"])
     own = materialize(own.groupBy("row").agg(F.collect_set("hash").alias("template")), "page-templates")
     joined = pages.select(F.col("page_id").cast("long"), "url", "html").join(small_side(own), F.col("page_id") == F.col("row"), "left")

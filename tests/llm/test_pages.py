@@ -22,6 +22,16 @@ def test_recurring_elements_are_cut(spark):
     assert found == {k: f"Story {k}" for k in range(12)} | {50: "Our shop\nStory 0", 60: "", 61: ""}
 
 
+def test_recurring_articles_stay(spark):
+    story = "<div><p>" + "The story goes on. " * 9 + "</p></div>"
+    box = "<div>Read more</div>"
+    rows = [(k, f"http://one.example/{k}", f"<main><p>Day {k}</p><div><article>{story}</article></div></main>") for k in range(12)]
+    rows += [(20 + k, f"http://two.example/{k}", f"<article><p>By author {k}</p>{story}{box}</article>") for k in range(12)]
+    found = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    text = ("The story goes on. " * 9).strip()
+    assert found == {k: f"Day {k}\n{text}" for k in range(12)} | {20 + k: f"By author {k}\n{text}" for k in range(12)}
+
+
 def test_archives_round_trip(spark):
     long = "WARC/1.1\r\n\r\né" * 9000
     rows = [(1, "http://a b/", "x" * 1000), (2, None, "x" * 1000), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", long), (7, "u", "y" * SEGMENT_BYTES)]
