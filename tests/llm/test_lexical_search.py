@@ -83,7 +83,7 @@ def test_odd_rows_clashing_columns_and_empty_tables(spark, documents, search):
     text = prose(2, 5)
     found = search(ODD, [(1, text), (1, text), (None, "word"), (2, "word")])
     assert [r[2] for r in found if r[0] is None] == [r[2] for r in found if r[0] == 2] == [9006]
-    assert {r[2] for r in found if r[0] == 1} >= {9004, 9005, None}
+    assert {r[2] for r in found if r[0] == 1} == {9004, 9005}
     assert search([], [(1, "a")]) == [] and search([(1, "a")], []) == []
     table = documents([(1, "a b"), (2, "b"), (None, "b")])
     for name in ("terms", "counts", "score", "item_id", "rank"):
