@@ -165,3 +165,40 @@ def read_csv_any_encoding(spark: SparkSession, path: str, columns: list[str],
 def archive_year_of(file_name: str = "file_name"):
     """The four-digit year in a yearly file name such as ``speeches_2024.csv``."""
     return F.regexp_extract(F.col(file_name), r"([0-9]{4})", 1).try_cast("int")
+
+
+def _inspected_archives(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        rows = []
+        for path, content in zip(frame["path"], frame["content"]):
+            name = path.rsplit("/", 1)[-1]
+            try:
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    damaged, members = archive.testzip(), _csv_members(archive)
+                    faults = [f"{damaged} is damaged"] if damaged else [] if members else ["no CSV member"]
+                    rows += [(name, None, fault) for fault in faults]
+                    for member in () if damaged else members:
+                        with archive.open(member) as raw:
+                            header = {n.strip() for n in _header_names(raw.readline())}
+                        missing = [f"{member} lacks {h}" for h in HEADER_TO_FIELD if h not in header]
+                        rows += [(name, member, fault) for fault in missing or [None]]
+            except (zipfile.BadZipFile, NotImplementedError, RuntimeError) as error:
+                rows.append((name, None, f"unreadable: {error}"))
+        yield pd.DataFrame(rows, columns=["archive", "source_file", "fault"])
+
+
+def inspect_zipped_records(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
+    """``archive, source_file, fault``: every CSV member, with a row for each fault of it or of its archive.
+
+    A sound member has one row, without a fault.  Faults are an archive that can't be
+    read, damaged data, no CSV member, a missing required column, and a member name
+    that several archives share.
+    """
+    ship_package(spark)
+    found = list_files(spark, path, glob).select("path", "content").mapInPandas(
+        _inspected_archives, "archive string, source_file string, fault string")
+    shared = (found.where("source_file is not null").groupBy("source_file").agg(F.array_sort(F.collect_set("archive")).alias("archives"))
+              .where(F.size("archives") > 1)
+              .select(F.element_at("archives", -1).alias("archive"), "source_file",
+                      F.concat("source_file", F.lit(" is also in "), F.col("archives")[0]).alias("fault")))
+    return found.unionByName(shared)
