@@ -52,4 +52,4 @@ def refresh_archives(pages: DataFrame, probes: DataFrame, manifests: DataFrame,
     store.write(run, "unlisted", datasets.join(found.select("label").distinct(), "label", "left_anti").withColumnRenamed("label", "dataset"))
     store.write(run, "manifest", rows)
     store.publish(run)
-    return store.spark.read.schema(MANIFEST_DDL).parquet(f"{store.path}/manifest/{run}")
+    return store.read_run(run, "manifest", MANIFEST_DDL)

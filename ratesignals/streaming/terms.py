@@ -54,8 +54,9 @@ def start_term_frequencies(spark: SparkSession, landing: str, out_dir: str, chec
 
 def read_term_frequencies(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current monthly counts: per month, the row of its latest micro-batch."""
-    updates = spark.read.parquet(f"{out_dir.rstrip('/')}/monthly_terms")
     cols = ["speech_count", *TERM_FAMILIES]
+    schema = f"month date, {', '.join(f'{c} bigint' for c in cols)}, batch_id bigint"
+    updates = spark.read.schema(schema).parquet(f"{out_dir.rstrip('/')}/monthly_terms")
     last = updates.groupBy("month").agg(F.max_by(F.struct(*cols), "batch_id").alias("s"))
     total = sum((F.col(f"s.{n}") for n in TERM_FAMILIES), F.lit(0).cast("long"))
     return last.select("month", *[F.col(f"s.{c}").cast("long").alias(c) for c in cols],
