@@ -9,8 +9,11 @@ probability of good quality.  Insults leave no trace in the facts, so a further
 model over the words alone, without exchange, tells how likely a document is
 toxic.  Every document gets both scores; their product decides.
 
-The models are fitted on bounded samples of labelled and unlabelled documents
-(``labelled_rows``, ``unlabelled_rows``), chosen by a hash of their ids.
+The labelled documents are a sample of bounded size (``labelled_rows``), chosen by a
+hash of their ids.  Unlabelled ones take part without a bound: each round is one pass
+over the corpus that counts, per feature, the documents that a view is sure of.  Only
+these counts reach the driver, one row per feature.  Taken together, unlabelled
+documents weigh no more than the labelled ones, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from ratesignals.llm.words import hashed_blocks
 from ratesignals.session import ship_package
 
 #: Number of hashed features per view.
-WORD_BUCKETS, FACT_BUCKETS = 1 << 18, 1 << 12
+WORD_BUCKETS, FACT_BUCKETS = BUCKETS = 1 << 18, 1 << 12
 
 #: A feature counts if its likelihood ratio lies so many standard deviations out.
 SIGNIFICANT = 4.5
@@ -75,15 +78,14 @@ class View:
     shift: float = 0.0
 
     @classmethod
-    def fit(cls, rows: np.ndarray, features: np.ndarray, buckets: int, good: np.ndarray, known: np.ndarray) -> View:
-        """``good`` has each row's label, ``known`` marks the rows that have one."""
-        seen = [np.bincount(features[(known & side)[rows]], minlength=buckets) for side in (good, ~good)]
-        sizes = [(known & side).sum() + 1.0 for side in (good, ~good)]
+    def fit(cls, seen: np.ndarray) -> View:
+        """``seen`` counts the good documents with each feature, then the others; the last column counts all documents."""
+        seen, sizes = seen[:, :-1], seen[:, -1] + 1.0
         weights = np.log((seen[0] + 0.5) / sizes[0]) - np.log((seen[1] + 0.5) / sizes[1])
         ratio = 0.0
         for count, size in zip(seen, sizes):
             expected = (seen[0] + seen[1]) * size / sum(sizes)
-            ratio = ratio + 2 * count * np.log(np.maximum(count, 1) / np.maximum(expected, 1e-9))
+            ratio = ratio + 2 * count * np.log(np.maximum(count, 1e-9) / np.maximum(expected, 1e-9))
         weights[ratio < SIGNIFICANT**2] = 0
         return cls(weights)
 
@@ -113,6 +115,12 @@ def probability(odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
+def counted(features: tuple[np.ndarray, np.ndarray], buckets: int, good: np.ndarray, use: np.ndarray) -> np.ndarray:
+    """What ``View.fit`` takes, for the documents marked ``use``."""
+    rows, values = features
+    return np.stack([np.append(np.bincount(values[side[rows]], minlength=buckets), side.sum()) for side in (good & use, ~good & use)])
+
+
 @dataclass
 class CoTrained:
     """The two quality views, how their evidence is combined, and the toxicity model."""
@@ -121,28 +129,6 @@ class CoTrained:
     combination: np.ndarray
     clean: View | None
 
-    @classmethod
-    def fit(cls, features: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray, toxic: np.ndarray, labelled: np.ndarray,
-            rounds: int, sure: float) -> CoTrained:
-        """Every fifth labelled row calibrates the models and isn't learned from."""
-        n, held = len(good), labelled & (np.cumsum(labelled) % 5 == 0)
-        labels = [good.copy(), good.copy()]
-        known = [labelled & ~held, labelled & ~held]
-        clean = None
-        if min((toxic & held).sum(), (~toxic & held).sum()) > 0:
-            clean = View.fit(*features[0], WORD_BUCKETS, ~toxic, known[0]).calibrate(*features[0], ~toxic, held)
-        for turn in range(rounds + 1):
-            views = [View.fit(*seen, buckets, label, use).calibrate(*seen, good, held)
-                     for seen, buckets, label, use in zip(features, (WORD_BUCKETS, FACT_BUCKETS), labels, known)]
-            evidence = [view.evidence(*seen, n) for view, seen in zip(views, features)]
-            if turn < rounds:
-                for teacher, pupil in ((0, 1), (1, 0)):
-                    p = probability(evidence[teacher])
-                    certain = ~labelled & (np.maximum(p, 1 - p) >= sure)
-                    known[pupil] = known[pupil] | certain
-                    labels[pupil][certain] = p[certain] > 0.5
-        return cls(views, logistic(np.column_stack(evidence)[held] / 10, good[held]) / [10, 10, 1], clean)
-
     def score(self, features: list[tuple[np.ndarray, np.ndarray]], n: int) -> list[np.ndarray]:
         """Good quality by words, by facts and by both; toxicity; good and not toxic."""
         evidence = [view.evidence(*seen, n) for view, seen in zip(self.views, features)]
@@ -156,18 +142,39 @@ def _viewed(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text", F.array(fact("lang"), fact("source")).alias("facts"))
 
 
-def train(documents: DataFrame, labels: DataFrame, labelled_rows: int = 20_000, unlabelled_rows: int = 10_000,
-          rounds: int = 3, sure: float = 0.98) -> CoTrained | None:
-    """Fits the model; None unless ten labelled documents have quality 1 and ten have not."""
+def _sure_documents(documents: DataFrame, views: list[View], labelled: np.ndarray, sure: float) -> list[np.ndarray]:
+    """Counts for each view of the unlabelled documents that the other view is sure of."""
+    firsts = np.cumsum([0, *[b + 1 for b in BUCKETS]])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [np.zeros((2, b + 1), dtype=np.int64) for b in BUCKETS]
+        for batch in batches:
+            fresh = ~np.isin(batch.column(0).fill_null(-1).to_numpy(), labelled) | np.asarray(batch.column(0).is_null())
+            for row, end, *features in _features(batch):
+                for teacher, pupil in ((0, 1), (1, 0)):
+                    p = probability(views[teacher].evidence(*features[teacher], end - row))
+                    totals[pupil] += counted(features[pupil], BUCKETS[pupil], p > 0.5, fresh[row:end] & (np.maximum(p, 1 - p) >= sure))
+        both = np.concatenate(totals, axis=1)
+        found = np.flatnonzero(both.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, both[:, found])], names=["feature", "good", "other"])
+
+    sums = _viewed(documents).mapInArrow(count, "feature long, good long, other long").groupBy("feature").agg(F.sum("good"), F.sum("other")).toArrow()
+    both = np.zeros((2, firsts[-1]))
+    both[:, sums.column(0).to_numpy()] = [sums.column(c).to_numpy() for c in (1, 2)]
+    return [both[:, a:b] for a, b in zip(firsts, firsts[1:])]
+
+
+def train(documents: DataFrame, labels: DataFrame, labelled_rows: int = 20_000, rounds: int = 3, sure: float = 0.98) -> CoTrained | None:
+    """Fits the model; None unless ten labelled documents have quality 1 and ten have not.
+
+    Every fifth labelled document calibrates the models and isn't learned from.
+    """
     spark = documents.sparkSession
     labels = labels.where("doc_id is not null and quality is not null").select(
         F.col("doc_id").cast("long").alias("_id"),
         (F.col("quality") == 1).alias("good"), (F.coalesce("toxic", F.lit(0)) == 1).alias("toxic"))
-    sample = labels.orderBy(F.xxhash64("_id"), "good", "toxic").limit(labelled_rows)
-    others = documents.select(F.col("doc_id").cast("long").alias("_id")).where("_id is not null").join(labels.select("_id"), "_id", "left_anti")
-    others = others.orderBy(F.xxhash64("_id")).limit(unlabelled_rows).select("_id", F.lit(None).cast("boolean").alias("good"), F.lit(False).alias("toxic"))
-    # Both samples have a fixed largest size, so they can go to the driver and to all tasks.
-    chosen = spark.createDataFrame(sample.union(others).toArrow())
+    # The sample has a fixed largest size, so it can go to the driver and to all tasks.
+    chosen = spark.createDataFrame(labels.orderBy(F.xxhash64("_id"), "good", "toxic").limit(labelled_rows).toArrow())
     rows = _viewed(documents).join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "facts", "good", "toxic")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,18 +186,28 @@ def train(documents: DataFrame, labels: DataFrame, labelled_rows: int = 20_000,
                 yield pa.RecordBatch.from_arrays([*known, *lists], names=["doc_id", "good", "toxic", "words", "facts"])
 
     table = rows.mapInArrow(gather, "doc_id long, good boolean, toxic boolean, words array<int>, facts array<int>").toArrow().sort_by("doc_id").combine_chunks()
-    good = table["good"].to_numpy(zero_copy_only=False)
-    labelled = np.array([g is not None for g in good], dtype=bool)
-    good = np.array([bool(g) for g in good], dtype=bool)
-    toxic = table["toxic"].to_numpy(zero_copy_only=False).astype(bool)
-    if min((labelled & good).sum(), (labelled & ~good).sum()) < 10:
+    good, toxic = (table[c].to_numpy().astype(bool) for c in ("good", "toxic"))
+    if min(good.sum(), (~good).sum()) < 10:
         return None
     features = []
     for name in ("words", "facts"):
         column = table[name].combine_chunks()
         column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
-        features.append((np.repeat(np.arange(len(good)), column.value_lengths().to_numpy()), column.flatten().to_numpy()))
-    return CoTrained.fit(features, good, toxic, labelled, rounds, sure)
+        features.append((np.repeat(np.arange(len(good), dtype=np.int32), column.value_lengths().to_numpy()), column.flatten().to_numpy()))
+
+    held = np.arange(len(good)) % 5 == 4
+    clean = None
+    if min((toxic & held).sum(), (~toxic & held).sum()) > 0:
+        clean = View.fit(counted(features[0], WORD_BUCKETS, ~toxic, ~held)).calibrate(*features[0], ~toxic, held)
+    own = [counted(seen, buckets, good, ~held) for seen, buckets in zip(features, BUCKETS)]
+    views = [View.fit(seen) for seen in own]
+    for turn in range(rounds + 1):
+        views = [view.calibrate(*seen, good, held) for view, seen in zip(views, features)]
+        if turn < rounds:
+            others = _sure_documents(documents, views, np.unique(table["doc_id"].to_numpy()), sure)
+            views = [View.fit(mine + more * min(1, mine[:, -1].sum() / max(more[:, -1].sum(), 1))) for mine, more in zip(own, others)]
+    evidence = np.column_stack([view.evidence(*seen, len(good)) for view, seen in zip(views, features)])
+    return CoTrained(views, logistic(evidence[held] / 10, good[held]) / [10, 10, 1], clean)
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, threshold: float = 0.5, **training: float) -> DataFrame:
