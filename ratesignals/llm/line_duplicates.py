@@ -1,24 +1,24 @@
 """Removal of lines and long passages that repeat earlier ones, up to changed words.
 
-Two lines are alike if their word sequences are equal or one word inserted,
+Texts are compared in pieces, so that a passage is found inside lines that differ
+elsewhere.  A line is cut before each word whose hash is the least of the seven words
+on both sides: equal passages are cut alike, wherever they stand, and a piece has
+eight words or more.  Successive repeated pieces go if they make up a whole line or
+add up to a long passage.
+
+Two pieces are alike if their word sequences are equal or one word inserted,
 deleted or replaced turns one into the other.  The join that finds them is a
-*deletion neighbourhood*: each line emits a hash for every way of leaving out
-one word.  Lines one edit apart then have an equal hash: a replaced word leaves
-equal remainders at the same place, an inserted word leaves the other line.
-
-- Equal lines collapse into their earliest occurrence before anything else.
-- An edit leaves the first or the second half of a line intact, so only lines
-  that share a half with another line emit their neighbourhood.
-- Within equal hashes only the earliest line is a partner for the others, so a
-  line with thousands of variants costs as many rows as it has variants.
-
-The position of a line is its document's id, then its place in the text.
-
-What is left is compared again in pieces, so that a passage is found inside lines
-that differ elsewhere.  A line is cut before each word whose hash is the least of
-the seven words on both sides: equal passages are cut alike, wherever they stand,
-and a piece has eight words or more.  Pieces take the place of lines in the same
-join, and successive repeated pieces go if they add up to a long passage.
+*deletion neighbourhood*: each piece emits a hash for every way of leaving out
+one word.  Pieces one edit apart then have an equal hash: a replaced word leaves
+equal remainders at the same place, an inserted word leaves the other piece.
+
+- Equal pieces collapse into their earliest occurrence before anything else.
+- An edit leaves the first or the second half of a piece intact, so only pieces
+  that share a half with another one emit their neighbourhood.
+- Within equal hashes only the earliest piece is a partner for the others, so one
+  with thousands of variants costs as many rows as it has variants.
+
+The position of a piece is its document's id, then its place in the text.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratesignals.llm.joins import small_side
+from ratesignals.llm.joins import BROADCAST_ROWS, small_side
 from ratesignals.llm.words import word_hashes, word_starts
 from ratesignals.session import materialize, ship_package
 
@@ -42,6 +42,8 @@ MIN_WORDS = 8
 #: Words in successive repeated pieces that make a long passage.  The passage itself
 #: is longer: at both ends it reaches into pieces that differ.
 PASSAGE_WORDS = 16
+#: Texts cut at once, so that a task never holds a second copy of a whole batch.
+CUT_ROWS = 200
 
 
 def _words(line: Column) -> Column:
@@ -158,18 +160,18 @@ def pieces(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts with every piece on a line of its own."""
-    for batch in batches:
+    """Texts with every piece on a line of its own, a few texts at a time."""
+    for batch in (whole.slice(row, CUT_ROWS) for whole in batches for row in range(0, len(whole), CUT_ROWS)):
         texts = []
-        for text in batch.column(1).to_pylist():
-            data = text.encode("utf-8", "replace")
+        for text in batch.column(1):
+            data = text.as_py().encode("utf-8", "replace")
             bounds = [*pieces(data)[0].tolist(), len(data)]
             texts.append(b"\n".join(data[a:b].removesuffix(b"\n") for a, b in zip(bounds, bounds[1:])).decode())
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
 
 
-def without_passages(text: str, repeated: set[int]) -> tuple[str, int]:
-    """The text without long runs of ``repeated`` pieces, and the number of lines that went whole.
+def without_pieces(text: str, repeated: set[int]) -> tuple[str, int]:
+    """The text without ``repeated`` pieces that form a line or a long run, and the number of lines that went whole.
 
     Pieces too short to be compared stay, and don't end a run.
     """
@@ -185,60 +187,45 @@ def without_passages(text: str, repeated: set[int]) -> tuple[str, int]:
                 dropped.update(run)
             run, words = [], 0
     bounds = [*starts.tolist(), len(data)]
-    lines, line, whole, gone = [], [], True, 0
-    for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
-        whole = whole and k in dropped
-        if k not in dropped:
-            line.append(data[a:b].removesuffix(b"\n"))
-        if k == len(starts) - 1 or data[b - 1:b] == b"\n":
-            if whole:
+    lines, line, gone = [], [], 0
+    for k, end in enumerate(bounds[1:]):
+        line.append(k)
+        if k == len(starts) - 1 or data[end - 1:end] == b"\n":
+            if repeated.issuperset(line):
                 gone += 1
             else:
-                lines.append(b"".join(line))
-            line, whole = [], True
+                lines.append(b"".join(data[bounds[i]:bounds[i + 1]].removesuffix(b"\n") for i in line if i not in dropped))
+            line = []
     return b"\n".join(lines).decode(), gone
 
 
-def _without_repeated_passages(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``lines_removed``, without long passages that repeat an earlier one."""
-    ship_package(documents.sparkSession)
-    usable = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
-    places = materialize(repeated_lines(usable.mapInArrow(_cut, usable.schema)), "repeated-pieces").withColumnRenamed("doc_id", "_doc")
+def _rest(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([(None, 0) if p is None else without_pieces(t, set(p)) for t, p in zip(texts, places)], columns=["text", "gone"])
 
-    @F.pandas_udf("text string, gone int")
-    def rest(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(t, 0) if t is None or p is None else without_passages(t, set(p)) for t, p in zip(texts, places)], columns=["text", "gone"])
 
-    joined = documents.join(small_side(places), F.col("doc_id") == F.col("_doc"), "left").withColumn("_rest", rest("text", "places"))
-    changed = {"text": F.col("_rest.text"), "lines_removed": F.col("lines_removed") + F.col("_rest.gone")}
-    return joined.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in documents.columns])
-
-
-def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents without repeated lines and passages, with a column ``lines_removed``.
 
-    ``lines_removed`` counts lines that went whole.  ``text`` keeps the rest as it is, and ``n_chars``, where present,
-    follows the new text.  A null text and a row without an id stay unchanged.
-    Rows that repeat an id count as one document: what goes from one goes from
-    all.  ``lines_removed`` replaces a column of that name.
+    ``lines_removed`` counts lines that went whole and replaces a column of that name.
+    ``text`` keeps the rest as it is, and ``n_chars``, where present, follows the new
+    text.  A null text and a row without an id stay unchanged.  Rows that repeat an id
+    are documents of their own if their texts differ, and one document if not.
     """
-    usable = documents.where("doc_id is not null").select(F.col("doc_id"), "text").where("text is not null")
-    places = materialize(repeated_lines(usable, min_words), "repeated-lines").withColumnRenamed("doc_id", "_doc")
+    ship_package(documents.sparkSession)
     columns = [c for c in documents.columns if c != "lines_removed"]
-    joined = documents.select(*columns).join(small_side(places), F.col("doc_id") == F.col("_doc"), "left")
-    lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "places")
-    text = F.when(F.col("places").isNull(), F.col("text")).otherwise(_pick("text", kept))
-    removed = F.coalesce(F.size("places"), F.lit(0)).alias("lines_removed")
-    result = joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in columns], removed)
-    result = _without_repeated_passages(result)
-    return result.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in columns else result
-
-
-def _pick(text: str, places: Column) -> Column:
-    """Lines of ``text`` at ``places``; the inner array is made once per text."""
-    picked = F.transform(F.array(F.split(text, "\n")), lambda lines: F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n"))
-    return picked[0]
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    usable = documents.where("doc_id is not null and text is not null").select(key.alias("doc_id"), "text")
+    places = materialize(repeated_lines(usable.mapInArrow(_cut, usable.schema)), "repeated-pieces").withColumnRenamed("doc_id", "key")
+    total = places.agg(F.sum(F.size("places"))).first()[0] or 0
+
+    # The row travels as one column, so that its names can't clash with those used here.
+    rows = documents.select(F.struct(*columns).alias("row"), key.alias("key"))
+    joined = rows.join(F.broadcast(places) if total <= BROADCAST_ROWS else places, "key", "left")
+    rest = F.pandas_udf(_rest, "text string, gone int")
+    joined = joined.select("row", rest(F.when(F.col("places").isNotNull(), F.col("row.text")), "places").alias("rest"))
+    text = F.coalesce("rest.text", "row.text")
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return joined.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in columns], F.col("rest.gone").alias("lines_removed"))
 
 
 def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,3 +63,18 @@ def test_odd_rows_and_empty_table(documents):
     assert len(result) == len(ODD)
     assert [r["text"] for r in result if r["doc_id"] in (None, 9001)].count(None) == 1
     assert without_repeated_lines(documents([])).count() == 0
+
+
+def test_rows_that_share_an_id_keep_their_own_text(documents):
+    rows = [(1, prose(1, 12)), (2, f"{prose(1, 12)}\n{prose(2, 12)}"), (2, prose(3, 12)), (2, f"{prose(4, 12)}\n{prose(5, 12)}")]
+    result = sorted(r["text"] for r in without_repeated_lines(documents(rows)).collect())
+    assert result == sorted([prose(1, 12), prose(2, 12), prose(3, 12), rows[3][1]])
+
+
+def test_clashing_columns_stay(documents):
+    table = documents([(1, prose(1, 12)), (2, prose(1, 12))])
+    names = ["places", "row", "key", "rest", "h1", "line", "lines_removed"]
+    for name in names:
+        table = table.selectExpr("*", f"7 as {name}")
+    result = without_repeated_lines(table).collect()
+    assert all(r[name] == 7 for r in result for name in names[:-1]) and sorted(r["lines_removed"] for r in result) == [0, 1]
