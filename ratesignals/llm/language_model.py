@@ -34,8 +34,9 @@ from ratesignals.session import fresh_dir, ship_package
 
 ORDER = 3
 DISCOUNT = 0.75
-#: Text bytes per file of a level, and words that a task handles at once.
-FILE_BYTES = 128 << 20
+#: Text bytes per file of a level, and words that a task handles at once.  Merging the
+#: n-grams of one file takes about ten times its text in memory.
+FILE_BYTES = 32 << 20
 TASK_WORDS = 1 << 21
 
 #: Stands for the end of a text, and before its first word for the beginning.
