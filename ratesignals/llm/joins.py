@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ratesignals.session import materialize
 
-#: Rows of a few numbers that may be sent to every executor (about 50 MB).
+#: Rows, or entries of their arrays, of a few numbers that may be sent to every executor (about 50 MB).
 BROADCAST_ROWS = 1_000_000
 
 
 def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Marks narrow rows for broadcast if they number at most ``rows``.
+    """Marks narrow rows for broadcast if they and their arrays' entries number at most ``rows``.
 
     Beyond that the join shuffles both sides, and adaptive execution splits
     hot keys.  Pass a table that was written already: it is counted here.
     """
-    return F.broadcast(df) if df.count() <= rows else df
+    arrays = [F.sum(F.size(f.name)) for f in df.schema if isinstance(f.dataType, ArrayType)]
+    held = sum(n or 0 for n in df.agg(F.count("*"), *arrays).first())
+    return F.broadcast(df) if held <= rows else df
 
 
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:

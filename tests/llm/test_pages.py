@@ -1,8 +1,10 @@
 import hashlib
+import time
+from collections import defaultdict
 
 import pytest
 
-from ratesignals.llm.page_text import extract_text, main_text
+from ratesignals.llm.page_text import extract_text, main_text, subtrees
 from ratesignals.llm.warc import SEGMENT_BYTES, chunked, dechunked, read_archives, write_archives
 from ratesignals.session import fresh_dir
 
@@ -15,6 +17,40 @@ def test_article_text():
     assert main_text("", set()) == "" and main_text("a < b <p>c</b>", set()) == "a < b\nc"
 
 
+def test_only_whole_class_names_mark_an_element():
+    for name in ("content has-sidebar", "share-price", "notice-text", "adverb", "commentary"):
+        assert main_text(f"<article><div class='{name}'>Story</div></article>", set()) == "Story"
+    for name in ("ad", "x site-footer", "share-buttons", "reader_comments", "Cookie-Banner"):
+        assert main_text(f"<article>Story<div class='{name}'>Other</div></article>", set()) == "Story"
+    assert main_text("<article>Story</article><aside><article>More stories</article></aside>", set()) == "Story"
+
+
+def test_time_grows_with_the_page_alone():
+    for part in ("<a ", "<div>", "<article>", "<p><b>", "</x><i>", "<a \"<b'", "<!"):
+        start = time.process_time()
+        page = part * 30_000
+        main_text(page, {1}), subtrees(page)
+        assert time.process_time() - start < 20
+
+
+def test_template_equals_a_plain_count(spark):
+    """Flat pages of boxes: a box stays if too few texts of its host have it."""
+    boxes = {(host, k): sorted({(k * step) % 7 for step in range(1, 4 + host)}) for host in range(3) for k in range(4 + 9 * host)}
+    rows = [(100 * host + k, f"https://h{host}.example:80/{k}", f"<p>Page {k}</p>" + "".join(f"<div>Box {b}</div>" for b in own))
+            for (host, k), own in boxes.items()]
+    pages, seen = defaultdict(int), defaultdict(int)
+    for (host, _), own in boxes.items():
+        pages[host] += 1
+        for b in own:
+            seen[host, b] += 1
+    expected = {100 * host + k: "\n".join([f"Page {k}", *(f"Box {b}" for b in own if seen[host, b] < min(10, max(3, -(-pages[host] // 2))))])
+                for (host, k), own in boxes.items()}
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = extract_text(table.selectExpr("*", "1 as row", "'x' as host", "2 as template")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == expected
+    assert extract_text(table.limit(0)).count() == 0
+
+
 def test_recurring_elements_are_cut(spark):
     rows = [(k, f"http://one.example/{k}", f"<body><div>Our shop</div><div><p>Story {k}</p></div></body>") for k in range(12)]
     rows += [(50, "http://two.example/", rows[0][2]), (60, None, None), (61, "x", "")]
