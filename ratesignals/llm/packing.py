@@ -6,7 +6,8 @@ each goes to the sequence with the least room that still holds it.  Two rules
 restrict which documents may meet:
 
 - documents of one duplicate cluster never share a sequence;
-- a source may fill only part of a sequence that holds anything else.
+- a source may fill only part of a sequence, as long as other sources have
+  enough words left to fill the rest of the open ones.
 
 Each open sequence carries two bitmaps, of the clusters in it and of the sources
 that have used up their part.  If the tightest sequence conflicts, the search
@@ -45,6 +46,7 @@ class Sequences:
         self.source_words: list[Counter] = []
         self.by_room: dict[int, dict[int, None]] = defaultdict(dict)
         self.rooms = 0  # bit r is set if a sequence has room r
+        self.free = 0  # room of all open sequences
 
     def _file(self, sequence: int) -> None:
         room = self.room[sequence]
@@ -57,34 +59,43 @@ class Sequences:
         if not self.by_room[room]:
             self.rooms &= ~(1 << room)
 
-    def tightest(self, words: int, source: int, cluster: int) -> int | None:
-        """The sequence with least room that can take the document, or None."""
+    def tightest(self, words: int, source: int, cluster: int, limited: bool = True) -> int | None:
+        """The sequence with least room that can take the document, or None.
+
+        Unless ``limited``, its source may fill the sequence.
+        """
         larger = self.rooms >> words
         room = words
         while larger:
             step = (larger & -larger).bit_length() - 1
             room += step
             for sequence in self.by_room[room]:
-                if not (self.clusters[sequence] & cluster or self.full_sources[sequence] & source
-                        or self.source_words[sequence][source] + words > self.limit):
+                if not (self.clusters[sequence] & cluster or limited and (
+                        self.full_sources[sequence] & source or self.source_words[sequence][source] + words > self.limit)):
                     return sequence
             larger >>= step + 1
             room += 1
         return None
 
-    def place(self, words: int, source: int, cluster: int) -> tuple[int, int]:
-        """Puts a document into a sequence; returns that and the offset."""
-        sequence = self.tightest(words, source, cluster)
+    def place(self, words: int, source: int, cluster: int, others: int | None = None) -> tuple[int, int]:
+        """Puts a document into a sequence; returns that and the offset.
+
+        ``others`` is how many words of other sources are still to come.  If the
+        open sequences have more room than that, the source may fill them.
+        """
+        sequence = self.tightest(words, source, cluster, others is None or others >= self.free)
         if sequence is None:
             sequence = len(self.room)
             self.room.append(self.size)
             self.clusters.append(0)
             self.full_sources.append(0)
             self.source_words.append(Counter())
+            self.free += self.size
         else:
             self._unfile(sequence)
         offset = self.size - self.room[sequence]
         self.room[sequence] -= words
+        self.free -= words
         self.clusters[sequence] |= cluster
         self.source_words[sequence][source] += words
         if self.source_words[sequence][source] >= self.limit:
@@ -109,9 +120,15 @@ def pack_group(group: pd.DataFrame, size: int, source_part: float) -> pd.DataFra
             rests.append((n % size, doc, n // size, source_bits[source], cluster_bits.get(cluster, 0)))
     rests.sort(key=lambda r: -r[0])
     open_sequences = Sequences(size, source_part)
+    left = Counter()
+    for n, _, _, source, _ in rests:
+        left[source] += n
+    total = left.total()
     for n, doc, part, source, cluster in rests:
         if n:
-            sequence, offset = open_sequences.place(n, source, cluster)
+            sequence, offset = open_sequences.place(n, source, cluster, total - left[source])
+            total -= n
+            left[source] -= n
             rows.append((doc, part, part * size, n, whole + sequence, offset))
         else:
             rows.append((doc, 0, 0, 0, None, None))

@@ -1,4 +1,5 @@
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 from texts import ODD, prose
 
@@ -32,6 +33,35 @@ def test_tightest_compatible_sequence_wins():
     assert open_sequences.place(15, 1, 2) == (2, 60)
 
 
+def test_placement_equals_a_plain_search():
+    """Every document goes where a search through all sequences finds least room."""
+    draw = random.Random(3)
+    own, sequences = Sequences(100, source_part=0.5), []  # per sequence: room, clusters, words per source
+    for _ in range(600):
+        words, source, cluster, others = draw.randint(1, 70), 1 << draw.randint(0, 3), draw.choice([0, 0, 1, 2, 4]), draw.choice([0, 10**6])
+        limited = others >= sum(room for room, *_ in sequences)
+        fit = [room for room, clusters, held in sequences
+               if room >= words and not clusters & cluster and not (limited and held[source] + words > 50)]
+        at, offset = own.place(words, source, cluster, others)
+        if at == len(sequences):
+            assert not fit
+            sequences.append([100, 0, Counter()])
+        else:
+            assert sequences[at][0] == min(fit)
+        assert offset == 100 - sequences[at][0]
+        sequences[at][0] -= words
+        sequences[at][1] |= cluster
+        sequences[at][2][source] += words
+
+
+def test_one_source_fills_its_sequences(documents):
+    for share in (0, 5):  # other sources: none, or a fifth of the documents
+        rows = documents([(k, prose(k, 5 + k * 13 % 60)) for k in range(300)])
+        rows = rows.selectExpr("doc_id", "text", f"if({share} > 0 and doc_id % greatest({share}, 1) = 0, 'b', 'a') as source")
+        placed = [r for r in pack_documents(rows, size=100).collect() if r["n_words"]]
+        assert sum(r["n_words"] for r in placed) / 100 / len({r["sequence"] for r in placed}) > 0.95
+
+
 def test_odd_rows_and_empty_table(documents):
     result = pack_documents(documents(ODD)).collect()
     assert {r["doc_id"] for r in result if r["sequence"] is None} == {9001, 9002, 9003}
