@@ -79,6 +79,27 @@ def shingle_counts(words: np.ndarray) -> Counter:
     return Counter(words[i:i + SHINGLE].tobytes() for i in range(len(words) - SHINGLE + 1))
 
 
+class BlockTable:
+    """Probes by the 16-bit value of one block of their fingerprints."""
+
+    def __init__(self, prints: np.ndarray, block: int):
+        values = ((prints >> np.uint64(16 * block)) & np.uint64(0xFFFF)).astype(np.int64)
+        self.probes = np.argsort(values, kind="stable")
+        self.values = values[self.probes].astype(np.uint16)
+        self.taken = np.zeros(1 << 16, dtype=bool)
+        self.taken[values] = True
+
+    def pairs(self, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions in ``values`` and the probes with the same value there, a bounded number at a time."""
+        at = np.flatnonzero(self.taken[values])
+        firsts = np.searchsorted(self.values, values[at])
+        counts = np.searchsorted(self.values, values[at], side="right") - firsts
+        for part in np.array_split(np.arange(len(at)), int(counts.sum()) // 4_000_000 + 1):
+            n = counts[part]
+            within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            yield np.repeat(at[part], n), self.probes[np.repeat(firsts[part], n) + within]
+
+
 class ItemIndex:
     """Fingerprints, shingles and shingle weights of benchmark items."""
 
@@ -100,7 +121,7 @@ class ItemIndex:
             for length, start in sorted(places | self._tiles(words, least)):
                 probes[length].append((window_fingerprints(running_sums(words[start:start + length]), length)[0], item, start))
         self.probes = {length: tuple(map(np.array, zip(*found))) for length, found in probes.items()}
-        self.tables = {length: self._table(found[0]) for length, found in self.probes.items()}
+        self.tables = {length: [BlockTable(found[0], block) for block in range(BLOCKS)] for length, found in self.probes.items()}
 
     def _tiles(self, words: np.ndarray, least: float) -> set[tuple[int, int]]:
         """Length and start of separate windows, more than there can be changes at an overlap of ``least``.
@@ -119,16 +140,6 @@ class ItemIndex:
         length = max((n for n in LENGTHS if n <= room - gap), default=0)
         return {(length, gap + k * room) for k in range(tiles)} if tiles > 1 and length else set()
 
-    @staticmethod
-    def _table(prints: np.ndarray) -> list[np.ndarray]:
-        """Per block, which 16-bit values an item has there."""
-        tables = []
-        for block in range(BLOCKS):
-            taken = np.zeros(1 << 16, dtype=bool)
-            taken[((prints >> np.uint64(16 * block)) & np.uint64(0xFFFF)).astype(np.int64)] = True
-            tables.append(taken)
-        return tables
-
     def similarity(self, item: int, window: np.ndarray) -> float:
         """Weighted overlap of an item's shingles with a window's."""
         own, other = self.shingles[item], shingle_counts(window)
@@ -145,25 +156,22 @@ class ItemIndex:
                 continue
             found = window_fingerprints(sums, length)
             blocks = found.view(np.uint16).reshape(-1, BLOCKS)
-            hit = self.tables[length][0][blocks[:, 0]]
-            for block in range(1, BLOCKS):
-                hit |= self.tables[length][block][blocks[:, block]]
-            at = np.flatnonzero(hit)
-            for chunk in np.array_split(at, len(at) * len(prints) // 4_000_000 + 1):
-                apart = np.bitwise_count(found[chunk][:, None] ^ prints[None, :])
-                window, probe = np.nonzero(apart <= RADIUS)
-                nearest = np.argsort(apart[window, probe], kind="stable")
-                window, probe = window[nearest], probe[nearest]
-                for w, p in zip(chunk[window], probe):
-                    text = int(np.searchsorted(firsts, w, side="right")) - 1
-                    begin, item = int(w) - int(starts[p]), int(items[p])
-                    end = begin + len(self.words[item])
-                    if w + length > firsts[text + 1] or (text, item) in best and best[text, item][0] == 1:
-                        continue
-                    begin, end = max(begin, int(firsts[text])), min(end, int(firsts[text + 1]))
-                    score = self.similarity(item, words[begin:end])
-                    if score >= least and score > best.get((text, item), (0,))[0]:
-                        best[text, item] = (score, begin - int(firsts[text]))
+            near = [np.zeros((0, 3), dtype=np.int64)]  # bits apart, window, probe
+            for block, table in enumerate(self.tables[length]):
+                for window, probe in table.pairs(blocks[:, block]):
+                    apart = np.bitwise_count(found[window] ^ prints[probe])
+                    close = apart <= RADIUS
+                    near.append(np.column_stack((apart[close], window[close], probe[close])))
+            for _, w, p in np.unique(np.concatenate(near), axis=0):
+                text = int(np.searchsorted(firsts, w, side="right")) - 1
+                begin, item = int(w) - int(starts[p]), int(items[p])
+                end = begin + len(self.words[item])
+                if w + length > firsts[text + 1] or (text, item) in best and best[text, item][0] == 1:
+                    continue
+                begin, end = max(begin, int(firsts[text])), min(end, int(firsts[text + 1]))
+                score = self.similarity(item, words[begin:end])
+                if score >= least and score > best.get((text, item), (0,))[0]:
+                    best[text, item] = (score, begin - int(firsts[text]))
         for (text, item), (score, begin) in sorted(best.items()):
             yield text, item, begin, score
 
