@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratesignals.operators import observations as obs
 from ratesignals.operators import series as sr
+from ratesignals.operators.completeness import series_gaps
 from ratesignals.plans.ingest import ingest_records
 from ratesignals.schema import AUDIT_COLUMNS, PUBLISHED_DDL, RAW_FIELDS, SERIES_KEY
 from ratesignals.session import fresh_dir
@@ -92,6 +93,11 @@ def scan_tidy_typed(spark: SparkSession, folder: str) -> DataFrame:
     return obs.typed_observations(deduplicated(spark, folder))
 
 
+def audit_series_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch of periods in which a rate series has no usable value."""
+    return series_gaps(scan_tidy_typed(spark, folder))
+
+
 def valid_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Rows with a usable number and a status other than missing."""
     return obs.valid_observations(obs.typed_observations(deduplicated(spark, folder)))
