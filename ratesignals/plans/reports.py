@@ -75,6 +75,11 @@ def request_code_status(spark: SparkSession, folder: str) -> DataFrame:
                                   suggest_codes(spark, folder))
 
 
+def report_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per request: whether it can run, and every code that stops it, with the reason."""
+    return cd.request_validation(_requests(spark, folder), check_code_coverage(spark, folder), suggest_codes(spark, folder))
+
+
 def parse_structure_refs(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct dataflow references named by the delivered records."""
     return st.dataflow_references(rate_records(spark, folder))

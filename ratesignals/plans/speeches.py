@@ -17,6 +17,7 @@ from ratesignals.operators import archives as ar
 from ratesignals.operators import documents as dc
 from ratesignals.operators import series as sr
 from ratesignals.operators import stance as stn
+from ratesignals.operators.speakers import speaker_stance as by_speaker
 from ratesignals.plans.observations import series_frequencies, series_rows
 from ratesignals.session import fresh_dir, materialize
 from ratesignals.sources import sinks
@@ -256,6 +257,17 @@ def speech_stance(spark: SparkSession, folder: str) -> DataFrame:
                       fresh_dir(spark, "stance")).documents
 
 
+def stance_classified_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """The sentences of recent speeches that the stance job classified, as it wrote them."""
+    return stance_job(spark, recent_documents(spark, folder), fresh_dir(spark, "stance")).sentences
+
+
+def speaker_stance(spark: SparkSession, folder: str) -> DataFrame:
+    """Stance of every speaker per year, measured against all speeches of the same months."""
+    scored = document_stance(spark, folder).select("speech_id", "date", "month", "author", "net_hawkish_score")
+    return by_speaker(materialize(scored, "speech-scores"))
+
+
 def stance_vs_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly stance of recent speeches beside every area's monthly moves."""
     recent = recent_documents(spark, folder)
