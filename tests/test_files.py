@@ -1,7 +1,10 @@
+import json
 import zipfile
 
+from ratesignals.plans import speeches
 from ratesignals.schema import HEADER_TO_FIELD
 from ratesignals.sources.archives import read_csv_any_encoding, read_zipped_records
+from ratesignals.sources.sinks import read_json_records, write_json_records
 
 
 def test_long_records_and_header_only_members(spark, tmp_path):
@@ -20,3 +23,19 @@ def test_encoding_is_chosen_per_file(spark, tmp_path):
     (tmp_path / "b.csv").write_bytes("title,text\nÉté,\n".encode())
     found = {r["file_name"]: (r["encoding"], r["title"], r["text"]) for r in read_csv_any_encoding(spark, f"file://{tmp_path}", ["title", "text"]).collect()}
     assert found == {"a.csv": ("latin-1", "Été", "one"), "b.csv": ("utf-8", "Été", "")}
+
+
+def test_json_records_keep_every_field(spark, tmp_path):
+    table = spark.sql("select * from values (1L, date'2024-02-29', double('NaN'), 'a\"\\n\u00e9'), (2L, null, 1.5D, null) as t(id, day, value, text)")
+    write_json_records(table, f"file://{tmp_path}/out")
+    lines = [json.loads(line) for part in sorted((tmp_path / "out").glob("part-*")) for line in part.read_text().splitlines()]
+    assert sorted(lines, key=lambda r: r["id"]) == [{"id": 1, "day": "2024-02-29", "value": None, "text": 'a"\n\u00e9'}, {"id": 2, "day": None, "value": 1.5, "text": None}]
+    assert read_json_records(spark, f"file://{tmp_path}/out", "id long, day string, value double, text string").count() == 2
+
+
+def test_only_archives_of_the_lookback_are_read(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    all_rows = speeches.speeches(spark, folder).select("speech_id", "archive_year").collect()
+    found = speeches.scan_yearly_archives(spark, folder, "2024-06-30", 1)
+    assert sorted(r.speech_id for r in found.collect()) == sorted(r.speech_id for r in all_rows if r.archive_year in (2023, 2024)) != []
+    assert speeches.scan_yearly_archives(spark, folder, "1990-01-01", 1).count() == 0
