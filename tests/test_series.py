@@ -99,6 +99,6 @@ def test_few_columns_keep_rows_apart_that_differ_elsewhere(spark):
 def test_rows_of_one_series_are_copied_by_many_tasks(spark):
     rows = sr.series_rows(deduped(spark, *[day(f"2024-01-{d:02}", str(d)) for d in range(1, 11)]), [])
     chosen = spark.range(2000).select(F.col("id").alias("request_id"), F.lit("NV").alias("requested_code"), F.lit("NV").alias("area"), F.lit("D").alias("freq_code"))
-    found = sr.rows_per_request(rows, chosen).withColumn("task", F.spark_partition_id()).cache()
+    found = sr.select_series(rows, chosen).withColumn("task", F.spark_partition_id()).cache()
     assert found.count() == found.select("request_id", "record_id").distinct().count() == 20_000
     assert found.groupBy("task").count().count() > 1
