@@ -1,9 +1,9 @@
 """Readers for landed CSV files, zipped or plain, as DataFrames of strings.
 
-Files are listed with Spark's ``binaryFile`` source and decoded on the
-executors, one file per call, so parallelism follows the number of files.
-Rows are emitted in bounded record batches; a ZIP member is streamed rather
-than unpacked whole.  Cells are read
+Archives are listed with Spark's ``binaryFile`` source and decoded on the
+executors, plain files are read as lines; one task parses one file, so
+parallelism follows the number of files.  Rows are emitted in bounded record
+batches; neither a ZIP member nor a plain file is held whole.  Cells are read
 literally: empty cells are empty strings and ``NA`` or ``NaN`` stay text.
 """
 
@@ -14,7 +14,9 @@ import io
 import sys
 import zipfile
 from collections.abc import Iterator
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
+from urllib.parse import unquote
 
 import pandas as pd
 import pyarrow as pa
@@ -25,6 +27,8 @@ from ratesignals.schema import HEADER_TO_FIELD, RAW_FIELDS
 from ratesignals.session import ship_package
 
 BATCH_RECORDS = 10_000
+#: Records that may hold whole speeches.
+BATCH_TEXTS = 1_000
 
 
 def _header_names(first_line: bytes) -> list[str]:
@@ -122,30 +126,24 @@ def missing_required_columns(headers: DataFrame, required: list[str] | None = No
     return headers.select("archive_path", "source_file", missing.alias("missing_columns"))
 
 
-def _decoded_rows(columns: list[str]):
-    def decode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for path, content in zip(frame["path"], frame["content"]):
-                try:
-                    text, encoding = content.decode("utf-8"), "utf-8"
-                except UnicodeDecodeError:
-                    text, encoding = content.decode("latin-1"), "latin-1"
-                data = text.encode("utf-8")
-                newline = data.find(b"\n")
-                first = data if newline < 0 else data[:newline + 1]
-                names = [n.strip() for n in _header_names(first)]
-                body = io.BytesIO(b"" if newline < 0 else data[newline + 1:])
-                position = 0
-                for batch in _string_batches(body, [f"c{i}" for i in range(len(names))]):
-                    out = {"file_name": [path.rsplit("/", 1)[-1]] * batch.num_rows,
-                           "encoding": [encoding] * batch.num_rows,
-                           "file_row": list(range(position + 1, position + 1 + batch.num_rows))}
-                    position += batch.num_rows
-                    by_name = {n: batch.column(i).to_pylist() for i, n in enumerate(names)}
-                    for c in columns:
-                        out[c] = by_name.get(c, [None] * batch.num_rows)
-                    yield pd.DataFrame(out)
-    return decode
+def _parsed_lines(columns: list[str]):
+    def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(sys.maxsize)
+        lines = (line for frame in frames for line in zip(frame["path"], frame["encoding"], frame["text"]))
+        for (path, encoding), of_file in groupby(lines, key=itemgetter(0, 1)):
+            names = [n.strip() for n in _header_names(next(of_file)[2].encode("utf-8"))]
+            places = {n: i for i, n in enumerate(names)}
+            # A lone carriage return ends a line too.
+            pieces = (piece for _, _, text in of_file for piece in (io.StringIO(text + "\n", newline="") if "\r" in text else [text + "\n"]))
+            records, position = (r for r in csv.reader(pieces) if r), 0
+            while rows := list(islice(records, BATCH_TEXTS)):
+                out = {"file_name": unquote(path.rsplit("/", 1)[-1]), "encoding": encoding, "file_row": range(position + 1, position + 1 + len(rows))}
+                position += len(rows)
+                for c in columns:
+                    k = places.get(c)
+                    out[c] = [None if k is None else r[k] if k < len(r) else "" for r in rows]
+                yield pd.DataFrame(out)
+    return parse
 
 
 def read_csv_any_encoding(spark: SparkSession, path: str, columns: list[str],
@@ -154,12 +152,25 @@ def read_csv_any_encoding(spark: SparkSession, path: str, columns: list[str],
 
     Returns ``file_name``, ``encoding``, ``file_row`` and the named columns
     as text.  The choice is made per file, never per row.
+
+    A first pass checks the lines of all files, in parts.  The second brings each
+    file's lines to one task, in order, and parses them as they come, so a file may
+    be larger than memory.
     """
     ship_package(spark)
-    files = list_files(spark, path, glob).select("path", "content")
+    lines = spark.read.option("lineSep", "\n").option("pathGlobFilter", glob).text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), "value")
+    # One narrow row per file, and the driver lists all files anyway.
+    checked = lines.groupBy("path").agg(F.bool_and(F.is_valid_utf8("value")).alias("utf8")).collect()
+    files = spark.createDataFrame([(r.path, "utf-8" if r.utf8 else "latin-1", i) for i, r in enumerate(checked)],
+                                  "path string, encoding string, place int")
+    text = F.when(F.col("encoding") == "utf-8", F.col("value")).otherwise(F.decode(F.col("value").cast("binary"), "ISO-8859-1"))
+    ordered = (lines.join(F.broadcast(files), "path").repartitionById(max(len(checked), 1), F.col("place"))
+               .sortWithinPartitions("path", "block", "line").select("path", "encoding", text.alias("text")))
     ddl = "file_name string, encoding string, file_row bigint, " + ", ".join(
         f"{c} string" for c in columns)
-    return files.mapInPandas(_decoded_rows(columns), ddl)
+    return ordered.mapInPandas(_parsed_lines(columns), ddl)
 
 
 def archive_year_of(file_name: str = "file_name"):

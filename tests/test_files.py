@@ -1,3 +1,4 @@
+import csv
 import json
 import zipfile
 
@@ -39,3 +40,20 @@ def test_only_archives_of_the_lookback_are_read(spark, data_dir):
     found = speeches.scan_yearly_archives(spark, folder, "2024-06-30", 1)
     assert sorted(r.speech_id for r in found.collect()) == sorted(r.speech_id for r in all_rows if r.archive_year in (2023, 2024)) != []
     assert speeches.scan_yearly_archives(spark, folder, "1990-01-01", 1).count() == 0
+
+
+def test_a_csv_file_is_parsed_in_order_from_many_parts(spark, tmp_path):
+    """Made-up texts with quotes and line breaks, in a file that is read in several parts."""
+    texts = [f'{i} "é",\r\nx\r\n\n{"y" * (i % 50)}\ry' for i in range(3000)]
+    with open(tmp_path / "a b.csv", "w", encoding="latin-1", newline="") as out:
+        csv.writer(out).writerows([["id", "text"], *enumerate(texts)])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        found = read_csv_any_encoding(spark, f"file://{tmp_path}", ["id", "text", "none"])
+        # That source holds whole files.
+        assert "binaryFile" not in found._jdf.queryExecution().toString()
+        rows = sorted(found.collect(), key=lambda r: r["file_row"])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [tuple(r) for r in rows] == [("a b.csv", "latin-1", i + 1, str(i), text, None) for i, text in enumerate(texts)]
