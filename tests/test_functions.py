@@ -3,7 +3,7 @@ from decimal import Decimal, InvalidOperation
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from ratesignals.functions import clean_text, split_code_label
+from ratesignals.functions import clean_text, is_blank, split_code_label
 from ratesignals.functions.numbers import with_canonical_decimal
 from ratesignals.functions.periods import document_timestamp, with_period_start
 
@@ -18,6 +18,13 @@ def test_clean_text_collapses_unicode_space(spark):
     assert got == ["", "a b c", "x y", "plain"]
 
 
+def test_blank_texts_are_told_without_rewriting_them(spark):
+    spaces = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+    found = one_column(spark, [None, "", spaces, f"{spaces}x", "\u200b"]).select(is_blank("v"))
+    assert [r[0] for r in found.collect()] == [True, True, True, False, False]
+    assert "regexp_replace" not in found._jdf.queryExecution().toString()
+
+
 def test_split_code_label(spark):
     df = one_column(spark, ["US: United States", "a: b: c", "Target rate.", None])
     code, label = split_code_label("v")
