@@ -8,25 +8,36 @@ on whole arrays of queries, and on memory-mapped buffers.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 import numpy as np
 
 _ONE = np.uint64(1)
+#: Queries answered at once, so that what is worked out for them fits a core's cache.
+_BLOCK = 1 << 15
 
 
 def _select(bits: np.ndarray, before: np.ndarray, rank: np.ndarray, ones: bool) -> np.ndarray:
     """Position of the ``rank``-th (from 0) set or clear bit; ``before`` counts those ahead of each 64-bit part."""
-    part = np.searchsorted(before, rank, side="right") - 1
+    part = np.searchsorted(before, rank.astype(before.dtype), side="right") - 1
     word = bits[part] if ones else ~bits[part]
-    left = rank - before[part]
-    place = part * 64
+    left = (rank - before[part]).astype(np.uint8)
+    place = np.zeros(len(rank), dtype=np.uint8)
     for step in (32, 16, 8, 4, 2, 1):
-        low = np.bitwise_count(word & np.uint64((1 << step) - 1)).astype(np.int64)
+        low = np.bitwise_count(word & np.uint64((1 << step) - 1))
         over = left >= low
-        left = left - np.where(over, low, 0)
-        word = np.where(over, word >> np.uint64(step), word)
-        place = place + np.where(over, step, 0)
-    return place
+        left -= low * over
+        shift = over * np.uint8(step)
+        word >>= shift
+        place += shift
+    return part * 64 + place
+
+
+def _in_blocks(answer: Callable[[np.ndarray], np.ndarray], queries: np.ndarray, kind: type) -> np.ndarray:
+    answers = np.empty(len(queries), dtype=kind)
+    for start in range(0, len(queries), _BLOCK):
+        answers[start:start + _BLOCK] = answer(queries[start:start + _BLOCK])
+    return answers
 
 
 class Sequence:
@@ -69,6 +80,9 @@ class Sequence:
 
     def get(self, index: np.ndarray) -> np.ndarray:
         """Values at the given places."""
+        return _in_blocks(self._get, index, np.uint64)
+
+    def _get(self, index: np.ndarray) -> np.ndarray:
         high = _select(self.high, self.ones, index, True) - index
         return (high.astype(np.uint64) << np.uint64(self.low_bits)) | self._low(index)
 
@@ -81,16 +95,18 @@ class Sequence:
         first = np.where(high > 0, _select(self.high, self.zeros, np.maximum(high - 1, 0), False) - high + 1, 0)
         last = _select(self.high, self.zeros, high, False) - high
         wanted = values & np.uint64((1 << self.low_bits) - 1)
-        while (open_ := first < last).any():
-            middle = (first + last) >> 1
-            below = open_ & (self._low(np.minimum(middle, self.size - 1)) < wanted)
-            first, last = np.where(below, middle + 1, first), np.where(open_ & ~below, middle, last)
+        while len(open_ := np.flatnonzero(first < last)):
+            middle = (first[open_] + last[open_]) >> 1
+            below = self._low(middle) < wanted[open_]
+            first[open_[below]] = middle[below] + 1
+            last[open_[~below]] = middle[~below]
         return np.where(beyond, self.size, first)
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """Place of each value, or -1."""
-        if not self.size or not len(values):
-            return np.full(len(values), -1)
+        return _in_blocks(self._find, values, np.int64) if self.size else np.full(len(values), -1)
+
+    def _find(self, values: np.ndarray) -> np.ndarray:
         place = self.successor(values)
         inside = np.minimum(place, self.size - 1)
         return np.where((place < self.size) & (self.get(inside) == values), place, -1)

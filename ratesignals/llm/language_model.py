@@ -206,6 +206,7 @@ def follow(model: Model, tokens: np.ndarray, starts: np.ndarray, depths: int) ->
 
 def _emit(keys: np.ndarray, counts: np.ndarray, shard: np.ndarray, shards: int) -> pa.RecordBatch:
     """One row per shard with its sorted keys and their counts; both as columns of bytes."""
+    shard = shard.astype(np.min_scalar_type(shards))  # short numbers sort much faster
     order = np.argsort(shard, kind="stable")
     bounds = np.searchsorted(shard[order], np.arange(shards + 1))
     rows = [(s, planes(np.diff(keys[order[a:b]], prepend=np.uint64(0))), planes(counts[order[a:b]].astype(np.uint32)))
@@ -227,11 +228,11 @@ def from_planes(data: bytes, kind: type) -> np.ndarray:
 def summed(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of all rows, sorted, and the sums of their counts."""
     keys = np.concatenate([np.cumsum(from_planes(k, np.uint64)) for k in group["keys"]])
-    counts = np.concatenate([from_planes(c, np.uint32) for c in group["counts"]]).astype(np.int64)
-    order = np.argsort(keys, kind="stable")
+    counts = np.concatenate([from_planes(c, np.uint32) for c in group["counts"]])
+    order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[first], np.add.reduceat(counts, first)
+    return keys[first], np.add.reduceat(counts, first, dtype=np.int64)
 
 
 _COUNTED = "shard int, keys binary, counts binary"
@@ -323,7 +324,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
                 _, counts = next(steps)
                 single = (counts + 0.5) / (model.tokens + 0.5 * (model.words + 1))
                 p = single
-                for own, rest in list(steps)[:-1]:
+                for _, (own, rest) in zip(model.levels[1:], steps):
                     p = own + rest * p
             else:
                 counts, p = np.zeros(len(tokens)), np.ones(len(tokens))

@@ -1,5 +1,6 @@
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -55,3 +56,14 @@ def test_odd_rows_and_empty_table(spark, documents):
     assert score(table, build(table)).count() == len(ODD)
     assert score(table, build(table.limit(0))).count() == len(ODD)
     assert score(table.limit(0), build(table)).count() == 0
+
+
+def test_looking_up_many_numbers_takes_little_more_memory_than_the_answer():
+    values = np.arange(1_000_000, dtype=np.uint64) * np.uint64(3)
+    sequence = Sequence.encode(values)
+    tracemalloc.start()
+    try:
+        assert (sequence.find(values) == np.arange(len(values))).all()
+        assert tracemalloc.get_traced_memory()[1] < 4 * values.nbytes
+    finally:
+        tracemalloc.stop()
