@@ -1,127 +1,144 @@
 """Removal of lines and long passages that repeat earlier ones, up to changed words.
 
 Texts are compared in pieces, so that a passage is found inside lines that differ
-elsewhere.  A line is cut before each word whose hash is the least of the seven words
-on both sides: equal passages are cut alike, wherever they stand, and a piece has
+elsewhere.  A line is cut before each word whose hash is low and the least of the seven
+words on both sides: equal passages are cut alike, wherever they stand, and a piece has
 eight words or more.  Successive repeated pieces go if they make up a whole line or
 add up to a long passage.
 
 Two pieces are alike if their word sequences are equal or one word inserted,
-deleted or replaced turns one into the other.  The join that finds them is a
-*deletion neighbourhood*: each piece emits a hash for every way of leaving out
-one word.  Pieces one edit apart then have an equal hash: a replaced word leaves
-equal remainders at the same place, an inserted word leaves the other piece.
+deleted or replaced turns one into the other.
 
-- Equal pieces collapse into their earliest occurrence before anything else.
-- An edit leaves the first or the second half of a piece intact, so only pieces
-  that share a half with another one emit their neighbourhood.
-- Within equal hashes only the earliest piece is a partner for the others, so one
-  with thousands of variants costs as many rows as it has variants.
+- Such an edit leaves the first or the last words of a piece intact.  So only pieces
+  that share their beginning or their end with another one are looked at; for all
+  others nothing but hashes is ever moved.
+- Of those, equal pieces collapse into their earliest occurrence.
+- The rest meet in a *deletion neighbourhood*: each piece emits a hash for every way of
+  leaving out one word.  A replaced word leaves equal remainders at the same place, an
+  inserted word leaves the other piece.  Whoever meets an earlier piece there goes.
 
 The position of a piece is its document's id, then its place in the text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratesignals.llm.joins import BROADCAST_ROWS, small_side
-from ratesignals.llm.words import word_hashes, word_starts
-from ratesignals.session import materialize, ship_package
+from ratesignals.llm.joins import small_side
+from ratesignals.session import materialize
 
-SPACES = r"[\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]"
+WORD = r"[^\x20\x09-\x0D]"
 
 #: Shorter lines, such as greetings and headings, may repeat.
 MIN_WORDS = 8
 #: Words in successive repeated pieces that make a long passage.  The passage itself
 #: is longer: at both ends it reaches into pieces that differ.
 PASSAGE_WORDS = 16
-#: Texts cut at once, so that a task never holds a second copy of a whole batch.
-CUT_ROWS = 200
+#: An eighth of all hashes are lower, which gives the most cuts.
+LOW_HASH = -(3 << 61)
 
 
 def _words(line: Column) -> Column:
-    return F.filter(F.split(line, SPACES), lambda w: w != "")
+    odd = line.startswith(" ") | line.endswith(" ") | line.contains("  ")
+    for space in "\t\x0b\x0c\r":
+        odd |= line.contains(space)
+    # Splitting at a plain space is much faster.
+    return F.when(odd, F.split(F.btrim(line, F.lit(" \t\n\x0b\x0c\r")), f"{SPACE}+")).otherwise(F.split(line, " "))
 
 
-def _half_keys(words: Column) -> Column:
-    """Hashes of the line's halves, for its own length and for one word less."""
-    n = F.size(words)
-    keys = []
-    for shorter in (0, 1):
-        half = F.floor((n - shorter) / 2).cast("int")
-        keys += [F.xxhash64(F.lit("start"), half, F.array_join(F.slice(words, F.lit(1), half), " ")),
-                 F.xxhash64(F.lit("end"), half, F.array_join(F.slice(words, n - half + 1, half), " "))]
-    return F.array_distinct(F.array(*keys))
+def _long_lines(documents: DataFrame, min_words: int) -> DataFrame:
+    """Lines of ``min_words`` or more: number among all lines, number among these, and content."""
+    enough = f"^{SPACE}*+{WORD}++(?:{SPACE}++{WORD}++){{{min_words - 1}}}"
+    lines = F.transform(F.split("text", "\n"), lambda content, line: F.struct(line.alias("line"), content.alias("content")))
+    lines = documents.select("doc_id", F.posexplode(F.filter(lines, lambda x: x["content"].rlike(enough))).alias("nth", "of"))
+    return lines.select("doc_id", "nth", "of.line", "of.content")
 
 
-def _occurrences(documents: DataFrame, min_words: int) -> DataFrame:
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = lines.where(F.length("line") >= 2 * min_words - 1).withColumn("words", _words(F.col("line")))
-    lines = lines.where(F.size("words") >= min_words)
-    text = F.array_join("words", " ")
-    return lines.select("doc_id", "place", F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2"),
-                        _half_keys(F.col("words")).alias("halves"))
+def _ends(text: Column, size: Column, min_words: int) -> Column:
+    """Hashes of a piece's first and of its last words.
 
+    About half the words count, in steps of two; where a piece one word shorter has
+    fewer, both numbers do.
+    """
+    half = F.floor(size / 4).cast("int") * 2
 
-def _alike(documents: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Distinct lines ``(h1, h2)`` with an earlier line one edit away."""
-    halves = distinct.select("h1", "h2", "first", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    near = materialize(halves.join(shared, "half", "left_semi").select("h1", "h2", "first.*").distinct(), "alike-halves")
+    def ends(n: Column) -> list[Column]:
+        return [F.xxhash64(F.lit(k), F.call_function("substring_index", text, F.lit(" "), m)) for k, m in enumerate((n, -n))]
 
-    texts = documents.join(small_side(near.select("doc_id").distinct()), "doc_id", "left_semi")
-    texts = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = texts.join(small_side(near), ["doc_id", "place"]).dropDuplicates(["h1", "h2"])
-    lines = materialize(lines.select(F.struct("doc_id", "place").alias("at"), "h1", "h2", _words(F.col("line")).alias("words")), "alike-lines")
+    return F.when((size % 4 == 0) & (size > min_words), F.array(*ends(half), *ends(half - 2))).otherwise(F.array(*ends(half)))
 
-    # Hash of the line without word i: what stands before i, joined with what
-    # stands after it, moved up by one place.
-    each = lines.select("at", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
-    each = each.select("at", "n", "i", F.xxhash64("i", "word").alias("here"), F.xxhash64(F.col("i") - 1, "word").alias("moved"))
-    line = Window.partitionBy("at")
-    before = line.orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
-    after = line.orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-    rest = F.coalesce(F.bit_xor("here").over(before), F.lit(0)).bitwiseXOR(
-        F.bit_xor("moved").over(line)).bitwiseXOR(F.bit_xor("moved").over(after))
-    variants = each.select("at", F.col("i").alias("left_out"), (F.col("n") - 1).alias("n"), rest.alias("hash"))
-    whole = each.groupBy("at", "n").agg(F.bit_xor("here").alias("hash")).select("at", F.lit(-1).alias("left_out"), "n", "hash")
-    variants = materialize(variants.union(whole), "line-variants")
-
-    replaced = variants.where("left_out >= 0").groupBy("n", "hash", "left_out").agg(F.min("at").alias("earlier"), F.count("*").alias("members"))
-    replaced = replaced.where("members > 1").drop("members")
-    pairs = variants.join(replaced, ["n", "hash", "left_out"]).where("earlier < at").select("at", "earlier", "left_out")
-    wholes = variants.where("left_out = -1").select("n", "hash", F.col("at").alias("short"))
-    inserted = variants.where("left_out >= 0").join(wholes, ["n", "hash"])
-    longer = inserted.where("short < at").select("at", F.col("short").alias("earlier"), F.lit(-1).alias("left_out"))
-    shorter = inserted.where("at < short").groupBy("short").agg(F.min("at").alias("earlier")).select(F.col("short").alias("at"), "earlier", F.lit(-1).alias("left_out"))
-    pairs = pairs.union(longer).union(shorter)
-    pairs = pairs.groupBy("at", "earlier").agg(F.max("left_out").alias("left_out"))
-
-    named = pairs.join(lines.select("at", "h1", "h2", F.col("words").alias("x")), "at")
-    named = named.join(lines.select(F.col("at").alias("earlier"), F.col("words").alias("y")), "earlier")
-    return named.where(one_edit(F.col("x"), F.col("y"))).select("h1", "h2").distinct()
-
-
-def one_edit(x: Column, y: Column) -> Column:
-    """Whether one word inserted, deleted or replaced turns ``x`` into ``y``.
-
-    The common start and the common end must cover all but one word.
-    """
-    longer, shorter = F.greatest(F.size(x), F.size(y)), F.least(F.size(x), F.size(y))
 
-    def common(a: Column, b: Column) -> Column:
-        same = F.zip_with(a, b, lambda p, q: F.coalesce(p == q, F.lit(False)))
-        first = F.array_position(same, F.lit(False))
-        return F.when(first == 0, F.size(same)).otherwise(first - 1)
+def _pieces(documents: DataFrame, min_words: int, cut: bool) -> DataFrame:
+    """Pieces with their place, hashes, and number of words; without ``cut``, whole lines."""
+    lines = _long_lines(documents, min_words).select("doc_id", "nth", "line", _words(F.col("content")).alias("words"))
+    low = F.transform("words", lambda word, i: F.when(F.xxhash64(word) < LOW_HASH, i))
+    lines = lines.select("*", F.size("words").alias("line_size"), F.array_compact(low if cut else F.array().cast("array<int>")).alias("low"))
+
+    def begins(i: Column, k: Column) -> Column:
+        return (i >= min_words) & (i <= F.col("line_size") - min_words) & (F.coalesce(F.get("low", k + 1), "line_size") - i >= min_words)
+
+    lines = lines.select("*", F.concat(F.array(F.lit(0)), F.filter("low", begins), F.array("line_size")).alias("bounds"))
 
-    return (longer - shorter <= 1) & (common(x, y) + common(F.reverse(x), F.reverse(y)) >= longer - 1)
+    def piece(first: Column, k: Column) -> Column:
+        size = F.get("bounds", k + 1) - first
+        return F.struct(first.alias("first"), size.alias("size"), F.array_join(F.slice("words", first + 1, size), " ").alias("text"))
+
+    pieces = F.transform(F.slice("bounds", F.lit(1), F.size("bounds") - 1), piece)
+    pieces = lines.select("doc_id", "nth", "line", "line_size", F.explode(pieces).alias("piece")).select("doc_id", "nth", "line", "line_size", "piece.*")
+    return pieces.select("doc_id", "nth", "line", "line_size", "first", "size", F.xxhash64("text").alias("h1"), F.hash("text").alias("h2"),
+                         _ends(F.col("text"), F.col("size"), min_words).alias("ends"))
+
+
+def _alike(documents: DataFrame, near: DataFrame, min_words: int) -> DataFrame:
+    """Pieces ``(h1, h2)`` of ``near`` with an earlier one that is one edit away."""
+    near = materialize(near.orderBy("at").select(F.monotonically_increasing_id().alias("no"), "at.*", "size", "h1", "h2"), "near-pieces")
+    texts = documents.join(small_side(materialize(near.select("doc_id").distinct(), "near-documents")), "doc_id", "left_semi")
+    found = _long_lines(texts, min_words).join(small_side(near), ["doc_id", "line"])
+    found = found.select("no", "size", F.slice(_words(F.col("content")), F.col("first") + 1, F.col("size")).alias("words")).dropDuplicates(["no"])
+
+    # Hash of the piece without word i: what stands before i, joined with what
+    # stands after it, moved up by one place.
+    each = found.select("no", "size", F.posexplode("words").alias("i", "word"))
+    each = each.select("no", "size", "i", F.xxhash64("i", "word").alias("here"), F.xxhash64(F.col("i") - 1, "word").alias("moved"))
+    piece = Window.partitionBy("no")
+    before = piece.orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
+    upto = piece.orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    rest = F.coalesce(F.bit_xor("here").over(before), F.lit(0)).bitwiseXOR(
+        F.bit_xor("moved").over(piece)).bitwiseXOR(F.bit_xor("moved").over(upto))
+    each = each.select("no", "size", "i", rest.alias("rest"), F.bit_xor("here").over(piece).alias("whole"))
+    left = F.struct(F.col("i").alias("left_out"), (F.col("size") - 1).alias("size"), F.col("rest").alias("hash"))
+    whole = F.struct(F.lit(-1).alias("left_out"), F.col("size").alias("size"), F.col("whole").alias("hash"))
+    variants = each.select("no", F.explode(F.when(F.col("i") == 0, F.array(left, whole)).otherwise(F.array(left))).alias("v")).select("no", "v.*")
+
+    meeting = Window.partitionBy("hash", "size")
+    is_whole = F.col("left_out") == -1
+    variants = variants.select(
+        "no", is_whole.alias("is_whole"), F.min("no").over(Window.partitionBy("hash", "size", "left_out")).alias("replaced"),
+        F.min(F.when(is_whole, F.col("no"))).over(meeting).alias("shorter"), F.min(F.when(~is_whole, F.col("no"))).over(meeting).alias("longer"))
+    earlier = F.when(F.col("is_whole"), F.col("longer")).otherwise(F.least("replaced", "shorter"))
+    return near.join(variants.where(earlier < F.col("no")).select("no").distinct(), "no", "left_semi").select("h1", "h2")
+
+
+def _repeated(documents: DataFrame, min_words: int, cut: bool) -> DataFrame:
+    """Every piece, or whole line without ``cut``, that an earlier one is equal to or one word away from."""
+    pieces = materialize(_pieces(documents, min_words, cut), "pieces")
+    same_end = Window.partitionBy("end")
+    shared = pieces.select("h1", F.explode("ends").alias("end")).select(
+        "h1", F.count("*").over(same_end).alias("n"), (F.min("h1").over(same_end) < F.max("h1").over(same_end)).alias("near"))
+    shared = materialize(shared.where("n > 1").groupBy("h1").agg(F.max("near").alias("near")), "shared-ends")
+    pieces = materialize(pieces.drop("ends").join(small_side(shared), "h1"), "candidates")
+
+    at = F.struct("doc_id", "line", "first")
+    distinct = pieces.groupBy("h1", "h2").agg(
+        F.min(at).alias("at"), F.count("*").alias("copies"), F.first("size").alias("size"), F.max("near").alias("near"))
+    distinct = materialize(distinct.where("near or copies > 1"), "distinct-pieces")
+    alike = _alike(documents, distinct.where("near"), min_words).withColumn("alike", F.lit(True))
+    verdicts = distinct.join(alike, ["h1", "h2"], "left").where("alike or copies > 1")
+    verdicts = materialize(verdicts.select("h1", "h2", F.col("at").alias("earliest"), F.coalesce("alike", F.lit(False)).alias("alike")), "piece-verdicts")
+    return pieces.join(small_side(verdicts), ["h1", "h2"]).where(F.col("alike") | (at > F.col("earliest"))).select(
+        "doc_id", "nth", "line", "line_size", "first", "size")
 
 
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -130,77 +147,50 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     A line goes if an earlier line is equal to it or one word away from it,
     white space aside.  Lines of fewer than ``min_words`` words stay.
     """
-    occurrences = materialize(_occurrences(documents, min_words), "lines")
-    distinct = occurrences.groupBy("h1", "h2").agg(
-        F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("copies"), F.first("halves").alias("halves"))
-    distinct = materialize(distinct, "distinct-lines")
-    alike = _alike(documents, distinct).withColumn("alike", F.lit(True))
-    verdicts = distinct.join(alike, ["h1", "h2"], "left").where("alike or copies > 1")
-    verdicts = materialize(verdicts.select("h1", "h2", "first", F.coalesce("alike", F.lit(False)).alias("alike")), "line-verdicts")
-    dropped = occurrences.drop("halves").join(small_side(verdicts), ["h1", "h2"])
-    dropped = dropped.where(F.col("alike") | (F.struct("doc_id", "place") > F.col("first")))
-    return dropped.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-
-
-def pieces(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Where each piece of a text begins, and its number of words; every line begins a piece."""
-    data = np.frombuffer(text, dtype=np.uint8)
-    lines = np.concatenate([[0], np.flatnonzero(data == 10) + 1])
-    words = word_starts(data)
-    cuts = np.zeros(0, dtype=np.int64)
-    if len(words) >= 2 * MIN_WORDS:
-        hashes, _ = word_hashes(data, np.array([0, len(data)]))
-        around = np.lib.stride_tricks.sliding_window_view(hashes, 2 * MIN_WORDS - 1)
-        cuts = np.flatnonzero(around.argmin(axis=1) == MIN_WORDS - 1) + MIN_WORDS - 1
-        firsts = np.append(np.searchsorted(words, lines), len(words))
-        line = np.searchsorted(firsts, cuts, side="right")
-        cuts = cuts[(cuts - firsts[line - 1] >= MIN_WORDS) & (firsts[line] - cuts >= MIN_WORDS)]
-    starts = np.sort(np.concatenate([lines, words[cuts]]))
-    return starts, np.diff(np.append(np.searchsorted(words, starts), len(words)))
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts with every piece on a line of its own, a few texts at a time."""
-    for batch in (whole.slice(row, CUT_ROWS) for whole in batches for row in range(0, len(whole), CUT_ROWS)):
-        texts = []
-        for text in batch.column(1):
-            data = text.as_py().encode("utf-8", "replace")
-            bounds = [*pieces(data)[0].tolist(), len(data)]
-            texts.append(b"\n".join(data[a:b].removesuffix(b"\n") for a, b in zip(bounds, bounds[1:])).decode())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
-
-
-def without_pieces(text: str, repeated: set[int]) -> tuple[str, int]:
-    """The text without ``repeated`` pieces that form a line or a long run, and the number of lines that went whole.
-
-    Pieces too short to be compared stay, and don't end a run.
+    return _repeated(documents, min_words, cut=False).groupBy("doc_id").agg(F.collect_set("line").alias("places"))
+
+
+def _removals(repeated: DataFrame) -> DataFrame:
+    """Per document the lines that go whole, ``gone``, and the words that go from others, ``cuts``.
+
+    Lines too short to be compared stay, and don't end a passage.
     """
-    data = text.encode("utf-8", "replace")
-    starts, sizes = pieces(data)
-    dropped, run, words = set(), [], 0
-    for k, size in enumerate([*sizes.tolist(), MIN_WORDS]):
-        if k in repeated:
-            run.append(k)
-            words += size
-        elif size >= MIN_WORDS:
-            if words >= PASSAGE_WORDS:
-                dropped.update(run)
-            run, words = [], 0
-    bounds = [*starts.tolist(), len(data)]
-    lines, line, gone = [], [], 0
-    for k, end in enumerate(bounds[1:]):
-        line.append(k)
-        if k == len(starts) - 1 or data[end - 1:end] == b"\n":
-            if repeated.issuperset(line):
-                gone += 1
-            else:
-                lines.append(b"".join(data[bounds[i]:bounds[i + 1]].removesuffix(b"\n") for i in line if i not in dropped))
-            line = []
-    return b"\n".join(lines).decode(), gone
-
-
-def _rest(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([(None, 0) if p is None else without_pieces(t, set(p)) for t, p in zip(texts, places)], columns=["text", "gone"])
+    text = Window.partitionBy("doc_id").orderBy("nth", "first")
+    end = F.col("first") + F.col("size")
+    follows = F.when(F.col("first") > 0, (F.lag("nth").over(text) == F.col("nth")) & (F.lag(end).over(text) == F.col("first"))).otherwise(
+        (F.lag("nth").over(text) == F.col("nth") - 1) & (F.lag(end == F.col("line_size")).over(text)))
+    runs = repeated.withColumn("begins", F.when(follows, 0).otherwise(1)).withColumn("run", F.sum("begins").over(text))
+    runs = runs.withColumn("passage", F.sum("size").over(Window.partitionBy("doc_id", "run")))
+    whole = F.sum("size").over(Window.partitionBy("doc_id", "nth")) == F.col("line_size")
+    runs = runs.withColumn("whole", whole).where(F.col("whole") | (F.col("passage") >= PASSAGE_WORDS))
+    return runs.groupBy("doc_id").agg(
+        F.collect_set(F.when(F.col("whole"), F.col("line"))).alias("gone"),
+        F.sort_array(F.collect_list(F.when(~F.col("whole"), F.struct("line", "first", end.alias("end"))))).alias("cuts"))
+
+
+def _without_words(line: Column, cuts: Column) -> Column:
+    """The line without the words from ``first`` up to ``end`` of each cut; other white space stays."""
+    indent = F.when(line.rlike(f"^{SPACE}"), 1).otherwise(0)  # a part of its own before the first word
+
+    def rest(words: Column) -> Column:
+        def kept(start: Column, end: Column) -> Column:
+            start, end = (F.when(at == 0, 0).otherwise(at + indent) for at in (start, end))
+            return F.array_join(F.slice(words, start + 1, end - start), "")
+
+        starts = F.concat(F.array(F.lit(0)), F.transform(cuts, lambda c: c["end"]))
+        ends = F.concat(F.transform(cuts, lambda c: c["first"]), F.array(F.size(words) - indent))
+        return F.array_join(F.zip_with(starts, ends, kept), "")
+
+    # An array of one, so that the line is split once and not for each cut.
+    return F.transform(F.array(F.split(line, f"(?<={SPACE})(?={WORD})")), rest)[0]
+
+
+def _rest(text: Column, gone: Column, cuts: Column) -> Column:
+    def line(content: Column, at: Column) -> Column:
+        return F.when(F.array_contains(gone, at), F.lit(None)).when(
+            F.array_contains(cuts["line"], at), _without_words(content, F.filter(cuts, lambda c: c["line"] == at))).otherwise(content)
+
+    return F.array_join(F.transform(F.split(text, "\n"), line), "\n")  # leaves out nulls
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -211,21 +201,18 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     text.  A null text and a row without an id stay unchanged.  Rows that repeat an id
     are documents of their own if their texts differ, and one document if not.
     """
-    ship_package(documents.sparkSession)
     columns = [c for c in documents.columns if c != "lines_removed"]
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     usable = documents.where("doc_id is not null and text is not null").select(key.alias("doc_id"), "text")
-    places = materialize(repeated_lines(usable.mapInArrow(_cut, usable.schema)), "repeated-pieces").withColumnRenamed("doc_id", "key")
-    total = places.agg(F.sum(F.size("places"))).first()[0] or 0
+    removals = materialize(_removals(_repeated(usable, MIN_WORDS, cut=True)), "removals").withColumnRenamed("doc_id", "key")
 
     # The row travels as one column, so that its names can't clash with those used here.
     rows = documents.select(F.struct(*columns).alias("row"), key.alias("key"))
-    joined = rows.join(F.broadcast(places) if total <= BROADCAST_ROWS else places, "key", "left")
-    rest = F.pandas_udf(_rest, "text string, gone int")
-    joined = joined.select("row", rest(F.when(F.col("places").isNotNull(), F.col("row.text")), "places").alias("rest"))
-    text = F.coalesce("rest.text", "row.text")
-    changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return joined.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in columns], F.col("rest.gone").alias("lines_removed"))
+    joined = rows.join(small_side(removals), "key", "left")
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(_rest(F.col("row.text"), F.col("gone"), F.col("cuts")))
+    joined = joined.select("row", text.alias("text"), F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return joined.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in columns], "lines_removed")
 
 
 def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:

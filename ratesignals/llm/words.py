@@ -51,12 +51,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def word_starts(data: np.ndarray) -> np.ndarray:
-    """Where the words of one text begin in its UTF-8 bytes."""
-    inside = ~_SPACE[data]
-    return np.flatnonzero(inside & ~np.concatenate([[False], inside])[:-1])
-
-
 def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in ``data`` and each text's first word position.
 

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 from texts import ODD, prose
 
 from ratesignals.llm.line_duplicates import repeated_lines, without_repeated_lines
@@ -78,3 +80,19 @@ def test_clashing_columns_stay(documents):
         table = table.selectExpr("*", f"7 as {name}")
     result = without_repeated_lines(table).collect()
     assert all(r[name] == 7 for r in result for name in names[:-1]) and sorted(r["lines_removed"] for r in result) == [0, 1]
+
+
+def test_texts_without_repeats_leave_little_on_disk(spark, documents):
+    rows = [(k, prose(k, 400)) for k in range(500)]
+    folder = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    before = set(folder.rglob("*.parquet"))
+    assert without_repeated_lines(documents(rows)).where("lines_removed > 0").count() == 0
+    written = sum(p.stat().st_size for p in set(folder.rglob("*.parquet")) - before if p.is_file())
+    assert written < sum(len(text) for _, text in rows) / 2
+
+
+def test_white_space_around_cut_passages_stays(documents):
+    passage = prose(2, 120)
+    rows = [(1, passage), (2, f"  {prose(5, 30)}\t{passage}  {prose(6, 30)} \n\tlast ")]
+    text = {r["doc_id"]: r["text"] for r in without_repeated_lines(documents(rows)).collect()}[2]
+    assert text.startswith(f"  {prose(5, 30)}\t") and text.endswith(f"  {prose(6, 30)} \n\tlast ") and len(text.split()) < 61 + 50
