@@ -36,8 +36,8 @@ ORDER = 3
 DISCOUNT = 0.75
 #: Text bytes per file of a level, and words that a task handles at once.  Merging the
 #: n-grams of one file takes about ten times its text in memory.
-FILE_BYTES = 32 << 20
-TASK_WORDS = 1 << 21
+FILE_BYTES = 16 << 20
+TASK_WORDS = 1 << 19
 
 #: Stands for the end of a text, and before its first word for the beginning.
 END = np.uint64(0)
@@ -227,10 +227,14 @@ def from_planes(data: bytes, kind: type) -> np.ndarray:
 
 def summed(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of all rows, sorted, and the sums of their counts."""
-    keys = np.concatenate([np.cumsum(from_planes(k, np.uint64)) for k in group["keys"]])
-    counts = np.concatenate([from_planes(c, np.uint32) for c in group["counts"]])
+    ends = np.cumsum([len(c) // 4 for c in group["counts"]])
+    keys, counts = np.empty(ends[-1], dtype=np.uint64), np.empty(ends[-1], dtype=np.uint32)
+    for k, c, end in zip(group["keys"], group["counts"], ends):
+        np.cumsum(from_planes(k, np.uint64), out=keys[end - len(c) // 4:end])
+        counts[end - len(c) // 4:end] = from_planes(c, np.uint32)
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
+    del order
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     return keys[first], np.add.reduceat(counts, first, dtype=np.int64)
 

@@ -4,10 +4,11 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 from texts import ODD, prose
 
 from ratesignals.llm.elias_fano import Sequence, pack, unpack
-from ratesignals.llm.language_model import DISCOUNT, build, score
+from ratesignals.llm.language_model import DISCOUNT, FILE_BYTES, build, planes, score, summed
 
 
 def test_sequences_answer_like_sorted_arrays():
@@ -67,3 +68,17 @@ def test_looking_up_many_numbers_takes_little_more_memory_than_the_answer():
         assert tracemalloc.get_traced_memory()[1] < 4 * values.nbytes
     finally:
         tracemalloc.stop()
+
+
+def test_merging_the_ngrams_of_a_file_takes_little_memory():
+    draw = np.random.default_rng(5)
+    rows, size = 8, FILE_BYTES // 6 // 8  # a word and its space take about six bytes
+    steps = [draw.integers(1, 1 << 40, size, dtype=np.uint64) for _ in range(rows)]
+    group = pd.DataFrame({"keys": [planes(s) for s in steps], "counts": [planes(np.ones(size, dtype=np.uint32))] * rows})
+    tracemalloc.start()
+    try:
+        keys, counts = summed(group)
+        assert tracemalloc.get_traced_memory()[1] < 128 << 20
+    finally:
+        tracemalloc.stop()
+    assert (keys == np.unique(np.concatenate([np.cumsum(s) for s in steps]))).all() and counts.sum() == rows * size
