@@ -36,8 +36,8 @@ MIN_WORDS = 8
 #: Words in successive repeated pieces that make a long passage.  The passage itself
 #: is longer: at both ends it reaches into pieces that differ.
 PASSAGE_WORDS = 16
-#: An eighth of all hashes are lower, which gives the most cuts.
-LOW_HASH = -(3 << 61)
+#: A quarter of all hashes are lower.  Nearly every least one of fifteen is among them.
+LOW_HASH = -(1 << 62)
 
 
 def _words(line: Column) -> Column:
@@ -73,13 +73,19 @@ def _ends(text: Column, size: Column, min_words: int) -> Column:
 def _pieces(documents: DataFrame, min_words: int, cut: bool) -> DataFrame:
     """Pieces with their place, hashes, and number of words; without ``cut``, whole lines."""
     lines = _long_lines(documents, min_words).select("doc_id", "nth", "line", _words(F.col("content")).alias("words"))
-    low = F.transform("words", lambda word, i: F.when(F.xxhash64(word) < LOW_HASH, i))
-    lines = lines.select("*", F.size("words").alias("line_size"), F.array_compact(low if cut else F.array().cast("array<int>")).alias("low"))
+    lines = lines.select("*", F.size("words").alias("line_size"))
+    if cut:
+        lines = lines.select("*", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+        low = F.transform("hashes", lambda h, i: F.when(h < LOW_HASH, i))
+        lines = lines.select("*", F.array_compact(low).alias("low"))
 
-    def begins(i: Column, k: Column) -> Column:
-        return (i >= min_words) & (i <= F.col("line_size") - min_words) & (F.coalesce(F.get("low", k + 1), "line_size") - i >= min_words)
+    def begins(i: Column) -> Column:
+        own, around = F.get("hashes", i), F.lit(min_words - 1)
+        return ((i >= min_words) & (i <= F.col("line_size") - min_words) & (F.array_min(F.slice("hashes", i - min_words + 2, around)) > own)
+                & (F.array_min(F.slice("hashes", i + 2, around)) >= own))
 
-    lines = lines.select("*", F.concat(F.array(F.lit(0)), F.filter("low", begins), F.array("line_size")).alias("bounds"))
+    inner = F.filter("low", begins) if cut else F.array().cast("array<int>")
+    lines = lines.select("*", F.concat(F.array(F.lit(0)), inner, F.array("line_size")).alias("bounds"))
 
     def piece(first: Column, k: Column) -> Column:
         size = F.get("bounds", k + 1) - first
@@ -159,13 +165,15 @@ def _removals(repeated: DataFrame) -> DataFrame:
     end = F.col("first") + F.col("size")
     follows = F.when(F.col("first") > 0, (F.lag("nth").over(text) == F.col("nth")) & (F.lag(end).over(text) == F.col("first"))).otherwise(
         (F.lag("nth").over(text) == F.col("nth") - 1) & (F.lag(end == F.col("line_size")).over(text)))
-    runs = repeated.withColumn("begins", F.when(follows, 0).otherwise(1)).withColumn("run", F.sum("begins").over(text))
+    runs = repeated.distinct()  # a document that is there twice counts once
+    runs = runs.withColumn("begins", F.when(follows, 0).otherwise(1)).withColumn("run", F.sum("begins").over(text))
     runs = runs.withColumn("passage", F.sum("size").over(Window.partitionBy("doc_id", "run")))
     whole = F.sum("size").over(Window.partitionBy("doc_id", "nth")) == F.col("line_size")
     runs = runs.withColumn("whole", whole).where(F.col("whole") | (F.col("passage") >= PASSAGE_WORDS))
-    return runs.groupBy("doc_id").agg(
+    cuts = runs.groupBy("doc_id", "line", "run", "whole").agg(F.min("first").alias("first"), F.max(end).alias("end"))
+    return cuts.groupBy("doc_id").agg(
         F.collect_set(F.when(F.col("whole"), F.col("line"))).alias("gone"),
-        F.sort_array(F.collect_list(F.when(~F.col("whole"), F.struct("line", "first", end.alias("end"))))).alias("cuts"))
+        F.sort_array(F.collect_list(F.when(~F.col("whole"), F.struct("line", "first", "end")))).alias("cuts"))
 
 
 def _without_words(line: Column, cuts: Column) -> Column:

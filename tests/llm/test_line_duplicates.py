@@ -96,3 +96,11 @@ def test_white_space_around_cut_passages_stays(documents):
     rows = [(1, passage), (2, f"  {prose(5, 30)}\t{passage}  {prose(6, 30)} \n\tlast ")]
     text = {r["doc_id"]: r["text"] for r in without_repeated_lines(documents(rows)).collect()}[2]
     assert text.startswith(f"  {prose(5, 30)}\t") and text.endswith(f"  {prose(6, 30)} \n\tlast ") and len(text.split()) < 61 + 50
+
+
+def test_a_document_that_is_there_twice_is_cut_once(documents):
+    passage, line = prose(2, 120), prose(8, 12)
+    once = [(1, f"{passage}\n{line}"), (2, f"{prose(5, 30)} {passage} {prose(6, 30)}\n{line}\nlast")]
+    text = {r["doc_id"]: r for r in without_repeated_lines(documents(once)).collect()}
+    twice = without_repeated_lines(documents(once + once)).collect()
+    assert len(twice) == 4 and all(r == text[r["doc_id"]] for r in twice) and text[2]["lines_removed"] == 1
